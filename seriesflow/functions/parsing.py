@@ -61,21 +61,36 @@ def all_finite(values: Column) -> Column:
     return F.forall(values, lambda v: is_finite(v))
 
 
+_DECIMAL_BODY = DECIMAL_PATTERN.strip("^$")
+# A whole line of decimal fields: checked with one regex instead of one per field.
+ALL_DECIMAL_LINE = f"^{_DECIMAL_BODY}({PADDING_CLASS}*,{PADDING_CLASS}*{_DECIMAL_BODY})*$"
+
+
+def finite_array(values: Column) -> Column:
+    """True when no element is NaN or infinite (NaN sorts above every number)."""
+    top, bottom = F.array_max(values), F.array_min(values)
+    return ~F.isnan(top) & (top != F.lit(float("inf"))) & (bottom != F.lit(float("-inf")))
+
+
 def parse_labeled_line(value: Column, width: int = SERIES_WIDTH) -> Column:
     """Parse `label,v1,...,v<width>` into a struct.
 
     Fields: ``reason`` (null when the line is valid, else the first failing
     check among empty, width, number and non_finite), ``label`` and
     ``features`` (both null unless the line is valid).
+
+    The common case costs one regex match, one split and one array cast; the
+    per-field check runs only for lines that are not all plain decimals.
     """
     trimmed = trim_padding(value)
     fields = split_fields(value)
-    numbers = F.transform(fields, lambda t: t.try_cast("double"))
+    numeric = trimmed.rlike(ALL_DECIMAL_LINE) | F.forall(fields, is_number_token)
+    numbers = fields.try_cast("array<double>")
     reason = (
         F.when(value.isNull() | (trimmed == ""), F.lit(REASON_EMPTY))
         .when(F.size(fields) != width + 1, F.lit(REASON_WIDTH))
-        .when(~F.forall(fields, is_number_token), F.lit(REASON_NUMBER))
-        .when(~all_finite(numbers), F.lit(REASON_NON_FINITE))
+        .when(~numeric, F.lit(REASON_NUMBER))
+        .when(~finite_array(numbers), F.lit(REASON_NON_FINITE))
     )
     ok = reason.isNull()
     return F.struct(

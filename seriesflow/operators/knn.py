@@ -3,8 +3,8 @@
 Spark has no neighbour join, so the distance work runs in an Arrow kernel
 (NumPy matrix products) while Spark decides where the rows go:
 
-* **Broadcast plan** - when the training table is small enough (its size is
-  counted first and checked against ``max_broadcast_bytes``), the training
+* **Broadcast plan** - when the training table is small enough (a read
+  capped at ``max_broadcast_bytes`` worth of rows proves it), the training
   matrix is broadcast once and every query partition is scored in place
   with ``mapInArrow``. Queries are never shuffled.
 * **Blocked plan** - otherwise both sides are hashed into blocks of bounded
@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_BLOCK_ROWS = 50_000
+_WIDTH_HINT = 96  # expected vector width, used only to turn the byte limit into a row limit
 _QUERY_CHUNK = 256
 _EXTRA_CANDIDATES = 8
 
@@ -153,10 +154,11 @@ def _size_estimate(n_rows: int, width: int) -> int:
 class NeighborIndex:
     """A training table prepared once for repeated neighbour searches.
 
-    The plan is chosen when the index is built: if the counted training size
-    fits ``max_broadcast_bytes`` the matrix is collected and broadcast once
-    (reused by every later search, e.g. every micro-batch of a stream);
-    otherwise searches run the blocked plan against the training DataFrame.
+    The plan is chosen when the index is built: a read capped at the row
+    limit implied by ``max_broadcast_bytes`` either returns the whole table,
+    which is then broadcast once (and reused by every later search, e.g.
+    every micro-batch of a stream), or proves the table too large, in which
+    case searches run the blocked plan against the training DataFrame.
     """
 
     def __init__(self, train: DataFrame, *, features: str = "features", train_id: str = "line_id",
@@ -173,18 +175,27 @@ class NeighborIndex:
         self.features = features
         self.exclude_group = exclude_group
         self.block_rows = block_rows
-        stats = self.train.agg(F.count("*").alias("n"), F.max(F.size("_tf")).alias("w")).first()
-        self.n_train, self.width = stats["n"], stats["w"] or 0
-        if self.n_train == 0:
-            raise ValueError("the training table is empty; k-NN needs at least one training row")
         self.payload = None
-        if not force_blocked and _size_estimate(self.n_train, self.width) <= max_broadcast_bytes:
-            table = self.train.toArrow()
+        # Read at most the broadcast limit plus one row: the size bound is
+        # proven by the read itself, and a larger table is never collected.
+        max_rows = 0 if force_blocked else max_broadcast_bytes // _size_estimate(1, _WIDTH_HINT)
+        table = self.train.limit(max_rows + 1).toArrow() if max_rows > 0 else None
+        if table is not None and table.num_rows <= max_rows and (
+                table.num_rows == 0 or _size_estimate(table.num_rows, _matrix(table.column("_tf")[:1]).shape[1])
+                <= max_broadcast_bytes):
+            self.n_train = table.num_rows
+            if self.n_train == 0:
+                raise ValueError("the training table is empty; k-NN needs at least one training row")
             t_ids = table.column("_tid").to_numpy(zero_copy_only=False).astype(np.int64)
             t_mat = _matrix(table.column("_tf"))
+            self.width = t_mat.shape[1]
             t_lab = table.column("_tl").to_numpy(zero_copy_only=False).astype(np.float64)
             t_grp = table.column("_tg").to_pylist() if exclude_group else None
             self.payload = train.sparkSession.sparkContext.broadcast((t_ids, t_mat, t_lab, t_grp))
+        else:
+            self.n_train = self.train.count()
+            if self.n_train == 0:
+                raise ValueError("the training table is empty; k-NN needs at least one training row")
 
     @property
     def broadcast(self) -> bool:
