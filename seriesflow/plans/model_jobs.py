@@ -268,8 +268,9 @@ def forest_leaf_report(spark: SparkSession, model, path: str, rows: DataFrame) -
     leaf_rows = []
     for tree in sorted({r["tree"] for r in nodes.select("tree").distinct().collect()}):
         tree_nodes = [r.asDict() for r in nodes.filter(F.col("tree") == tree).collect()]
-        for leaf in ml.leaf_rules(tree_nodes):
-            leaf_rows.append((tree, leaf["leaf"], leaf["rule"], leaf["prediction"]))
+        # Leaves are numbered in pre-order, the numbering of the model's leaf column.
+        for number, leaf in enumerate(ml.leaf_rules(tree_nodes)):
+            leaf_rows.append((tree, number, leaf["rule"], leaf["prediction"]))
     leaves = spark.createDataFrame(leaf_rows, "tree int, leaf int, rule string, prediction double")
     model.setLeafCol("_leaves")
     per_row = model.transform(ml.with_vector(rows)).select(
