@@ -26,9 +26,12 @@ REASON_NUMBER = "number"
 REASON_NON_FINITE = "non_finite"
 
 
+PADDING_CHARS = " \t\r"
+
+
 def trim_padding(col: Column) -> Column:
     """Strip spaces, tabs and carriage returns from both ends."""
-    return F.regexp_replace(col, f"^{PADDING_CLASS}+|{PADDING_CLASS}+$", "")
+    return F.btrim(col, F.lit(PADDING_CHARS))
 
 
 def split_fields(col: Column, sep: str = ",") -> Column:
@@ -57,19 +60,35 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
+def finite_array(values: Column) -> Column:
+    """True when no element is NaN or infinite, for an array without nulls.
+
+    Uses only array_max/array_min (NaN sorts above every number), so it stays
+    inside generated code.
+    """
+    top, bottom = F.array_max(values), F.array_min(values)
+    return ~F.isnan(top) & (top != F.lit(float("inf"))) & (bottom != F.lit(float("-inf")))
+
+
 def all_finite(values: Column) -> Column:
+    """True when every element is a non-null finite number; an empty array passes."""
     return F.forall(values, lambda v: is_finite(v))
 
 
 _DECIMAL_BODY = DECIMAL_PATTERN.strip("^$")
-# A whole line of decimal fields: checked with one regex instead of one per field.
-ALL_DECIMAL_LINE = f"^{_DECIMAL_BODY}({PADDING_CLASS}*,{PADDING_CLASS}*{_DECIMAL_BODY})*$"
+_NUMBER_BODY = f"(?:{_DECIMAL_BODY}|(?i:[+-]?(?:nan|inf|infinity)))"
 
 
-def finite_array(values: Column) -> Column:
-    """True when no element is NaN or infinite (NaN sorts above every number)."""
-    top, bottom = F.array_max(values), F.array_min(values)
-    return ~F.isnan(top) & (top != F.lit(float("inf"))) & (bottom != F.lit(float("-inf")))
+def separated(token_body: str, sep: str = ",") -> str:
+    """Regex for a whole text of `token_body` items separated by `sep` (with padding)."""
+    return f"^{token_body}(?:{PADDING_CLASS}*{sep}{PADDING_CLASS}*{token_body})*$"
+
+
+# A whole line of number fields, checked with one regex instead of one per field.
+ALL_NUMBER_LINE = separated(_NUMBER_BODY)
+# Lines made only of digits, signs, points, exponents, commas and padding. For
+# them "every field is a decimal number" is the same as "every field casts".
+PLAIN_NUMBERS_LINE = r"^[-+0-9.eE, \t\r]*$"
 
 
 def parse_labeled_line(value: Column, width: int = SERIES_WIDTH) -> Column:
@@ -79,13 +98,16 @@ def parse_labeled_line(value: Column, width: int = SERIES_WIDTH) -> Column:
     check among empty, width, number and non_finite), ``label`` and
     ``features`` (both null unless the line is valid).
 
-    The common case costs one regex match, one split and one array cast; the
-    per-field check runs only for lines that are not all plain decimals.
+    A plain line costs a character-class check, a literal split and one
+    array cast, all built-in expressions that run inside generated code; only
+    lines with other characters (NaN spellings, headers, junk) take the full
+    per-field pattern. The cast ignores padding around each field.
     """
     trimmed = trim_padding(value)
-    fields = split_fields(value)
-    numeric = trimmed.rlike(ALL_DECIMAL_LINE) | F.forall(fields, is_number_token)
+    fields = F.split(trimmed, ",", -1)
     numbers = fields.try_cast("array<double>")
+    all_cast = F.sort_array(numbers)[0].isNotNull()  # nulls sort first
+    numeric = F.when(trimmed.rlike(PLAIN_NUMBERS_LINE), all_cast).otherwise(trimmed.rlike(ALL_NUMBER_LINE))
     reason = (
         F.when(value.isNull() | (trimmed == ""), F.lit(REASON_EMPTY))
         .when(F.size(fields) != width + 1, F.lit(REASON_WIDTH))
@@ -102,7 +124,7 @@ def parse_labeled_line(value: Column, width: int = SERIES_WIDTH) -> Column:
 
 def split_tokens(text: Column) -> Column:
     """Non-empty tokens of `text` separated by runs of white space."""
-    return F.filter(F.split(text, r"\s+", -1), lambda t: t != "")
+    return F.array_remove(F.split(text, r"\s+", -1), "")
 
 
 def decode_utf8(body: Column) -> Column:
