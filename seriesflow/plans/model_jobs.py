@@ -115,7 +115,7 @@ def score_with_knn(train: DataFrame, test: DataFrame) -> DataFrame:
 def forest_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = train_test(spark, data_dir)
     model = ml.fit(ml.random_forest(), train)
-    scored = ml.predict(model, test)
+    scored = ml.predict(model, test).checkpoint()
     _log_error(scored, "forest")
     return _binary_confusion(scored)
 
@@ -123,7 +123,7 @@ def forest_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = train_test(spark, data_dir)
     model = ml.fit(ml.boosted_trees(), train)
-    scored = ml.predict(model, test)
+    scored = ml.predict(model, test).checkpoint()
     _log_error(scored, "boosted trees")
     return _binary_confusion(scored)
 
@@ -154,7 +154,8 @@ def logistic_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ml.fit(ml.logistic_regression(), train)
     scored = ml.predict(model, test).withColumn(
         "prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
-    confusion = _binary_confusion(scored)
+    # The confusion counts feed the log line and every figure: compute them once.
+    confusion = _binary_confusion(scored).checkpoint()
     log.info("logistic confusion: %s", [tuple(r) for r in confusion.collect()])
     per_class = metrics.per_class_from_confusion(confusion)
     weighted = metrics.weighted_from_per_class(per_class)
@@ -249,7 +250,7 @@ def forest_load_score(spark: SparkSession, data_dir: str, model_dir: str | None
     path = model_dir or forest_model_dir(spark, data_dir)
     model = ml.load_forest(path)
     _, test = train_test(spark, data_dir)
-    scored = ml.predict(model, test)
+    scored = ml.predict(model, test).checkpoint()
     _log_error(scored, "stored forest")
     return _binary_confusion(scored)
 

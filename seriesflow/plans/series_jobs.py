@@ -178,7 +178,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.metrics_report(scored_rows(spark, data_dir))
+    # Every figure reads the scored rows; write them once so the lines are parsed once.
+    return metrics.metrics_report(scored_rows(spark, data_dir).checkpoint())
 
 
 # ---------------------------------------------------------------------------
