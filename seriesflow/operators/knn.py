@@ -280,12 +280,12 @@ def _blocked_plan(queries, train_small, n_train, k, keys, features, exclude_grou
     tb = max(1, math.ceil(n_train / block_rows))
     q_blocks = distinct_q.select(
         "*",
-        F.pmod(F.xxhash64("_qk"), F.lit(qb)).alias("_qb"),
+        F.pmod(F.xxhash64("_qk"), F.lit(qb)).cast("int").alias("_qb"),
         F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("_tb"),
     )
     t_blocks = train_small.select(
         "*",
-        F.pmod(F.xxhash64("_tid"), F.lit(tb)).alias("_tb"),
+        F.pmod(F.xxhash64("_tid"), F.lit(tb)).cast("int").alias("_tb"),
         F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
     )
     key_type = distinct_q.schema["_qk"].dataType
@@ -463,9 +463,9 @@ def knn_join_partitioned(
 
     q_blocks = covered.select("_qk", "_qf", F.explode("_cells").alias("_cell")).select(
         "_qk", "_qf", "_cell",
-        F.explode(F.sequence(F.lit(0), F.coalesce(sub_map[F.col("_cell")], F.lit(1)) - 1)).alias("_sub"))
+        F.explode(F.sequence(F.lit(0), F.coalesce(sub_map[F.col("_cell")], F.lit(1)) - 1).cast("array<int>")).alias("_sub"))
     t_blocks = t_cells.select("_tid", "_tf", "_cell",
-                              F.pmod(F.xxhash64("_tid"), F.coalesce(sub_map[F.col("_cell")], F.lit(1))).alias("_sub"),
+                              F.pmod(F.xxhash64("_tid"), F.coalesce(sub_map[F.col("_cell")], F.lit(1))).cast("int").alias("_sub"),
                               F.lit(None).cast("double").alias("_tl"))
     key_type = q.schema["_qk"].dataType
     block_schema = T.StructType([T.StructField("_qk", key_type)] + PACKED_FIELDS)

@@ -97,3 +97,11 @@ def test_partitioned_search_single_cell_is_exact_and_recall(spark):
     for r in approx:
         true = float(np.sqrt(((q[r["line_id"]] - by_id[r["neighbor_id"]]) ** 2).sum()))
         assert abs(true - r["distance"]) < 1e-9
+
+
+def test_partitioned_search_with_split_cells(spark):
+    train, queries, q, t, t_ids, _ = frames(spark, n_train=400, n_query=50, width=6, dup=False)
+    exact = {(r["line_id"], r["neighbor_id"]) for r in knn.knn_join(queries, train, 3).collect()}
+    got = knn.knn_join_partitioned(queries, train, 3, n_cells=4, probes=4, block_rows=30).collect()
+    # Probing every cell, with crowded cells split into sub-blocks, is exact.
+    assert {(r["line_id"], r["neighbor_id"]) for r in got} == exact
