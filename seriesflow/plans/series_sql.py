@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state.
+"""DuckDB SQL stating the results of the jobs that SQL can express.
 
 Each constant recomputes one job over the raw tables, registered as views
 under their own names, by brute force. The tests run both and compare; the

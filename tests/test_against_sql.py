@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL (DuckDB) on the stored tables."""
+"""Jobs compared with the DuckDB SQL that states their results, on the stored tables."""
 
 import math
 import os
