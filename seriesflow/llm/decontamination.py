@@ -23,7 +23,6 @@ from seriesflow.llm.word_index import WordIndex
 WINDOW_WORDS = 10
 # Benchmark text that is searched in one pass over the documents; more text takes more passes.
 PASS_CHARS = 32_000_000
-SCHEMA = "doc_id long, text string, n_words long, spans array<int>, items array<string>"
 
 
 @dataclass
@@ -164,7 +163,7 @@ def _search_pass(docs: DataFrame, windows: Windows, cleaned: bool) -> DataFrame:
                  _lists(spans, 2 * np.bincount(owner, minlength=batch.num_rows), pa.int32()),
                  pa.array(items, pa.list_(pa.string()))], names=["doc_id", "text", "n_words", "spans", "items"])
 
-    return docs.mapInArrow(search, SCHEMA)
+    return docs.mapInArrow(search, docs.schema)
 
 
 def _without(text: pa.Array, begins: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> pa.Array:
@@ -178,19 +177,19 @@ def _without(text: pa.Array, begins: np.ndarray, ends: np.ndarray, rows: np.ndar
     return pa.array(out, pa.string())
 
 
-def search_benchmark(docs: DataFrame, benchmark: DataFrame, cleaned: bool = False) -> DataFrame:
+def search_benchmark(docs: DataFrame, benchmark: DataFrame, cleaned: bool = False, key: str = "doc_id") -> DataFrame:
     """Benchmark passages in each document: doc_id, text, n_words, spans and items.
 
     `spans` lists first and last (exclusive) word of each passage in turn, and
     `items` the benchmark items it comes from. With `cleaned`, `text` comes
     back without the passages, otherwise empty. Null texts have no words; null
-    or wordless items match nothing.
+    or wordless items match nothing. `key` may be any column, also a struct.
     """
     asked = benchmark.select(F.col("item_id").cast("string"), "text").where(
         F.col("text").isNotNull() & F.col("item_id").isNotNull()).distinct()
     chars = asked.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = 1 + int(chars) // PASS_CHARS
-    found = keyed_text(docs).select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.expr(
+    found = keyed_text(docs, key).select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.expr(
         "cast(array() as array<int>) spans"), F.expr("cast(array() as array<string>) items"))
     for part in range(passes):
         rows = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()

@@ -26,7 +26,7 @@ from seriesflow.llm.components import connected_components
 from seriesflow.llm.inputs import keyed_text, read_table, stored
 from seriesflow.llm.set_sketch import REGISTERS, estimated_similarity, register_seeds, sketch_sets
 from seriesflow.llm.shared_windows import joined_hash
-from seriesflow.llm.word_arrays import UNBROKEN, WordReader, scrambled
+from seriesflow.llm.word_arrays import LOWER_CASE, UNBROKEN, WordReader, scrambled
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -38,8 +38,8 @@ SKETCH_ROWS = "doc_id long, n_shingles long, content binary, registers binary, b
 
 
 def shingle_sets(text: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each row; all words as one shingle if there are fewer."""
-    for block in WordReader(UNBROKEN).blocks(text):
+    """The sorted distinct shingles of each row, A to Z in lower case; all words as one shingle if there are fewer."""
+    for block in WordReader(UNBROKEN, LOWER_CASE).blocks(text):
         hashes = joined_hash(block.codes, words)
         for a, b in zip(block.row_words[:-1].tolist(), block.row_words[1:].tolist()):
             if b - a >= words:
@@ -130,7 +130,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
 
     `component_id` is the smallest id among all documents reachable over links
     of at least `percent` common shingles, and `kept` marks that document.
-    Null, empty and blank texts have no shingles and link with nothing.
+    Null, empty and blank texts have no shingles and link with nothing. Rows
+    with one id belong to one group. A row without an id is kept unless it
+    repeats the content of a row that has one.
     """
     sketches = stored(sketch_documents(docs, words))
     classes = stored(sketches.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("class_id")))
@@ -161,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     groups = connected_components(links).toDF("class_id", "found")
     component = F.coalesce("found", "class_id", "doc_id")
     return members.join(groups, "class_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

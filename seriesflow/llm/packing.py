@@ -22,8 +22,9 @@ from seriesflow.llm.word_arrays import UNBROKEN, WordReader, text_bytes
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
-# Pieces placed by one task; each group leaves at most a few sequences part-filled.
+# Pieces and tokens placed by one task; each group leaves at most a few sequences part-filled.
 GROUP_PIECES = 100_000
+GROUP_TOKENS = 32_000_000
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 
@@ -178,7 +179,8 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     grows with the table; sequence ids are unique but not consecutive.
     """
     pieces = stored(pieces)
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    size = pieces.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("length"), F.lit(0)).alias("tokens")).first()
+    groups = 1 + max(size["pieces"] // GROUP_PIECES, size["tokens"] // GROUP_TOKENS)
 
     def pack(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "start"], kind="stable", ignore_index=True)

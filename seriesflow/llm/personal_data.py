@@ -68,13 +68,15 @@ class Kind:
     context_score: float
 
 
+# Groups are repeated possessively (++): the regex engine then loops instead of nesting a call for each
+# repeat, which a long run of digits would turn into a stack overflow. Nothing follows them, so matches are the same.
 # \G and the look-behind only skip starts inside a run of local-part characters: a match never begins there.
 _LOCAL = "[A-Za-z0-9._%+-]"
 BASE_KINDS = (
-    Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "@",
+    Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++", "@",
          lambda v: F.lit(True), 0.9, "mail|contact|write", 0.1),
     Kind("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", ".", octets_in_range, 0.7, "ip|host|server|address", 0.2),
-    Kind("card", r"[0-9]([\x20-]?[0-9])+", "", passes_luhn, 0.8, "card|credit|visa|pay", 0.2),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", passes_luhn, 0.8, "card|credit|visa|pay", 0.2),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+",
          lambda v: F.length(_digits(v)).between(9, 15), 0.7, "phone|tel|call|mobile|fax", 0.2),
 )
