@@ -30,7 +30,7 @@ SIDE = 2
 EMBEDDING, HIDDEN = 16, 32
 ROUNDS = 3
 BATCH_WORDS = 2048
-LEARNING_RATE = 0.01
+LEARNING_RATE = 0.02
 # Characters that one copy of the network is trained on, over all rounds.
 SHARE_CHARS = 32_000_000
 SCORES = "doc_id long, n_words long, log_likelihood double"

@@ -79,8 +79,8 @@ def test_segments_are_maximal():
     assert joined == [(3.5, 0, 2)]
 
 
-def test_toxicity_on_held_out_rows(spark, sf001, odd_docs, no_docs):
-    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+def test_toxicity_on_held_out_rows(spark, data_root, odd_docs, no_docs):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     scored = score_toxicity(docs, labels, held_out)
     assert scored.count() == docs.count()
@@ -92,8 +92,8 @@ def test_toxicity_on_held_out_rows(spark, sf001, odd_docs, no_docs):
     assert score_toxicity(no_docs, labels, held_out).count() == 0
 
 
-def test_natural_order_is_more_predictable(spark, sf001, odd_docs, no_docs):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+def test_natural_order_is_more_predictable(spark, data_root, odd_docs, no_docs):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     held_out = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
     vocabulary, network = fit_network(docs.where(~held_out))
     texts = [r["text"] for r in docs.where(held_out & (F.length("text") > 200)).limit(200).collect()]
