@@ -29,6 +29,7 @@ OWN_CLASSES = SHARED_CLASSES = 64
 SIDE = 2
 EMBEDDING, HIDDEN = 16, 32
 ROUNDS = 3
+COUNTED_BYTES = 1 << 21
 BATCH_WORDS = 2048
 LEARNING_RATE = 0.02
 # Characters that one copy of the network is trained on, over all rounds.
@@ -52,7 +53,8 @@ def count_slots(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, total = WordReader(ALPHANUMERIC, LOWER_CASE), np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for block in reader.blocks(batch.column("text")):
+            # Larger blocks than usual: each bincount passes over all slots.
+            for block in reader.blocks(batch.column("text"), COUNTED_BYTES):
                 total += np.bincount(slots_of(block.codes), minlength=SLOTS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "uses"])
@@ -99,29 +101,33 @@ def surroundings(inputs: np.ndarray, row_words: np.ndarray) -> np.ndarray:
     return padded[place[:, None] + np.array([*range(-SIDE, 0), *range(1, SIDE + 1)])]
 
 
-def class_log_probabilities(network: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-probability of every class in each place, with the layers before it."""
+def class_chances(network: list[np.ndarray], around: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Log-probability of the given class in each place, then all classes' chances and the layers before them."""
     embedding, mix, mix_bias, out, out_bias = network
-    seen = embedding[around].reshape(len(around), -1)
+    seen = embedding.take(around.ravel(), axis=0).reshape(len(around), -1)
     hidden = np.tanh(seen @ mix + mix_bias)
-    logits = hidden @ out + out_bias
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True)), hidden, seen
+    chances = hidden @ out
+    # Hidden values lie between -1 and 1, which bounds every sum from above and keeps exp from overflowing.
+    chances += out_bias - max(0.0, float((np.abs(out).sum(axis=0) + out_bias).max()) - 80)
+    right = chances[np.arange(len(classes)), classes]
+    np.exp(chances, out=chances)
+    total = chances @ np.ones(chances.shape[1], chances.dtype)
+    return right - np.log(total), chances / total[:, None], hidden, seen
 
 
 def gradients(network: list[np.ndarray], around: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
     """Slopes of the mean negative log-probability of the right classes."""
-    logs, hidden, seen = class_log_probabilities(network, around)
-    wrong = np.exp(logs)
+    _, wrong, hidden, seen = class_chances(network, around, classes)
     wrong[np.arange(len(classes)), classes] -= 1
     wrong /= len(classes)
     inner = (wrong @ network[3].T) * (1 - hidden * hidden)
     back = (inner @ network[1].T).reshape(-1, EMBEDDING)
-    flat = around.ravel()
+    flat = around.ravel().astype(np.int16)
     order = np.argsort(flat, kind="stable")
-    rows, starts = np.unique(flat[order], return_index=True)
+    flat = flat[order]
+    starts = np.flatnonzero(np.diff(flat, prepend=-1))
     embedding = np.zeros_like(network[0])
-    embedding[rows] = np.add.reduceat(back[order], starts, axis=0)
+    embedding[flat[starts]] = np.add.reduceat(back.take(order, axis=0), starts, axis=0)
     return [embedding, seen.T @ inner, inner.sum(axis=0), hidden.T @ wrong, wrong.sum(axis=0)]
 
 
@@ -200,8 +206,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: list[np.nd
                 logs = vocabulary.log_share[slots].astype(np.float64)
                 for start in range(0, len(slots), BATCH_WORDS):
                     part = slice(start, start + BATCH_WORDS)
-                    found, _, _ = class_log_probabilities(network, around[part])
-                    logs[part] += found[np.arange(len(found)), classes[part]]
+                    logs[part] += class_chances(network, around[part], classes[part])[0]
                 total = np.concatenate([[0.0], np.cumsum(logs)])[block.row_words]
                 sizes.append(np.diff(block.row_words))
                 sums.append(np.diff(total))

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesflow.llm.chat_trees import format_trees, formatted_digest, link_turns, read_turns
-from seriesflow.llm.masked_words import build_vocabulary, fit_network, gradients, new_network, class_log_probabilities, score_by_both_sides, score_documents
+from seriesflow.llm.masked_words import (
+    build_vocabulary, class_chances, fit_network, gradients, new_network, score_by_both_sides, score_documents)
 from seriesflow.llm.packing import END_OF_DOCUMENT, SEQUENCE_TOKENS, cut_documents, pack_pieces, sequences
 from seriesflow.llm.toxicity import best_segments, score_toxicity
 
@@ -114,7 +115,7 @@ def test_gradients_match_differences():
     slopes = gradients(network, around, classes)
 
     def loss():
-        return -class_log_probabilities(network, around)[0][np.arange(2), classes].mean()
+        return -class_chances(network, around, classes)[0].mean()
 
     for layer, slope, place in zip(network, slopes, [(3, 2), (5, 1), (4,), (3, 100), (4,)]):
         before = layer[place]
