@@ -24,14 +24,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "feed_events"))
 
 
-def feed_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed table's Parquet files as a stream; files present at start are read too."""
-    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed table as a stream, be it one Parquet file or a folder of them; files present at start are read too."""
+    reader = spark.readStream.schema(read_feed(spark, data_dir).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes a single file only by a pattern; the one choice in braces matches just the table.
+    return reader.parquet(table_path(data_dir, "{feed_events}"))
 
 
 def decode_events(events: DataFrame) -> DataFrame:
@@ -71,11 +70,11 @@ def feed_batch_start(seconds: int, col: str = "received_at"):
 
 
 def feed_rejects(events: DataFrame, width: int = SERIES_WIDTH) -> DataFrame:
-    """Invalid tokens (reason 'record') and undecodable bodies (reason 'utf8') with event_id."""
+    """Invalid tokens (reason 'record') and undecodable bodies (reason 'utf8', the bytes as base64) with event_id."""
     text = decode_utf8(F.col("body"))
     bad_bodies = events.filter(text.isNull()).select(
         "event_id", "received_at", F.lit(None).cast("int").alias("pos"), F.lit("utf8").alias("reason"),
-        F.lit(None).cast("string").alias("token"))
+        F.base64("body").alias("token"))
     exploded = events.select("event_id", "received_at", F.posexplode(split_tokens(text)).alias("pos", "token"))
     bad_tokens = exploded.withColumn("p", parse_labeled_line(F.col("token"), width)).filter(
         F.col("p.reason").isNotNull()).select(

@@ -30,11 +30,9 @@ from seriesflow.streaming.runner import read_batches, run_per_batch
 
 log = logging.getLogger(__name__)
 
-FEED_FILE = "feed_events.parquet"
-
 
 def _feed_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return feed_src.feed_stream(spark, data_dir, FEED_FILE, max_files_per_trigger)
+    return feed_src.feed_stream(spark, data_dir, max_files_per_trigger)
 
 
 def _dirs(spark: SparkSession, name: str, run_dir: str | None) -> str:

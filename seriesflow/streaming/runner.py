@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,14 +70,22 @@ def run_per_batch(
         log.info("stream %s started", query.id)
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    """All batch slices of a result table, with the batch_id column; empty when none were written."""
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None while nothing was written there. Any other fault is raised."""
     try:
-        return spark.read.parquet(out_dir)
-    except Exception:
-        if schema is None:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
+        return None
+
+
+def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
+    """All batch slices of a result table, with the batch_id column; empty when none were written."""
+    found = spark.read.parquet(out_dir) if schema is None else read_if_written(spark, out_dir)
+    if found is None:
         return spark.createDataFrame([], f"{schema}, batch_id bigint" if "batch_id" not in schema else schema)
+    return found
 
 
 def with_batch_id(df: DataFrame, batch_id: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from seriesflow.sources import feed as feed_src
@@ -27,6 +28,30 @@ def test_per_batch_counts_sum_to_table(spark, sf001, scratch):
     assert totals["rejected"] == recs.filter("not ok").count()
 
 
+def test_feed_of_many_files_equals_one_file(spark, sf001, scratch):
+    feed_src.read_feed(spark, sf001).repartition(5).write.parquet(os.path.join(scratch, "feed_events.parquet"))
+    one, many = (feed_jobs.feed_ingest_table(spark, d, os.path.join(scratch, n)) for d, n in ((sf001, "one"), (scratch, "many")))
+    one, many = one.drop("batch_id"), many.drop("batch_id")
+    assert one.count() == many.count() and one.exceptAll(many).count() == 0
+
+
+def test_blank_last_lines_are_kept(spark):
+    # Made-up file contents and how many lines each has.
+    texts = [("a\n\n", 2), ("a\n", 1), ("a", 1), ("a\n\r", 2), ("\n", 1), ("", 0)]
+    files = spark.createDataFrame([(f"in/{i}", None, text) for i, (text, _) in enumerate(texts)],
+                                  "file_path string, file_mtime timestamp, text string")
+    found = {r["file_name"]: r["count"] for r in file_jobs.file_lines(files).groupBy("file_name").count().collect()}
+    assert [found.get(f"in/{i}", 0) for i in range(len(texts))] == [n for _, n in texts]
+
+
+def test_only_a_missing_state_counts_as_none(spark, scratch):
+    assert file_jobs.StateTable(spark, os.path.join(scratch, "none"), "version long").latest_before(1) is None
+    with open(os.path.join(scratch, "broken.parquet"), "w", encoding="utf-8") as file:
+        file.write("this is made up and no table")
+    with pytest.raises(Exception):
+        file_jobs.StateTable(spark, os.path.join(scratch, "broken.parquet"), "version long").latest_before(1)
+
+
 def _write_files(root, files):
     """Small text files with increasing modification times (made up for the test)."""
     for i, (name, text) in enumerate(files):
