@@ -178,18 +178,20 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     Pieces are dealt at random to groups that are packed apart, so no task
     grows with the table; sequence ids are unique but not consecutive.
     """
-    pieces = stored(pieces)
+    # Stored with their numbers, so that these stay the same when a task is repeated.
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()))
     size = pieces.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("length"), F.lit(0)).alias("tokens")).first()
     groups = 1 + max(size["pieces"] // GROUP_PIECES, size["tokens"] // GROUP_TOKENS)
 
     def pack(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], kind="stable", ignore_index=True)
+        rows = rows.sort_values("piece", ignore_index=True)
         sequence, offset = place_pieces(rows["length"].to_numpy(), length)
-        return rows.assign(sequence_id=sequence + (int(group[0]) << 32), offset=offset)
+        return pd.DataFrame({"piece": rows["piece"], "sequence_id": sequence + (int(group[0]) << 32), "offset": offset})
 
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("dealt").applyInPandas(pack, f"{columns}, dealt long, sequence_id long, offset long").drop("dealt")
+    # Only lengths are grouped; the tokens join their places afterwards.
+    dealt = pieces.select("piece", "length", F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("dealt"))
+    places = dealt.groupBy("dealt").applyInPandas(pack, "piece long, sequence_id long, offset long")
+    return pieces.join(places, "piece").drop("piece")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
