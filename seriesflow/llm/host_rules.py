@@ -21,6 +21,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # A host is rejected when even its shrunk failure rate is above this share.
 MAX_HOST_RATE = 0.8
+# Documents of one host meet its verdict in this many parts, as one host may hold much of the corpus.
+HOST_PARTS = 64
 
 
 def _words(text: Column) -> Column:
@@ -104,8 +106,9 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     ruled = stored(document_rules(docs, key, text, host).withColumn(
         "base_failed", fails_alone(F.col("n_words"), F.col("n_repeat_words"))))
     rejected = host_verdicts(ruled.where(F.col("host").isNotNull())).where(~F.col("host_ok")).select(
-        "host", F.lit(True).alias("host_rejected"))
-    return ruled.join(rejected, "host", "left").select(
+        "host", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"), F.lit(True).alias("host_rejected"))
+    dealt = ruled.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(HOST_PARTS)).cast("int"))
+    return dealt.join(rejected, ["host", "part"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("host_rejected").isNull()).alias("kept"))
 
