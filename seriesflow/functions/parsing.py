@@ -6,7 +6,7 @@ JVM next to the scan and never ships rows to Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 SERIES_WIDTH = 96
@@ -163,3 +163,13 @@ def squared_distance(a: Column, b: Column) -> Column:
 
 def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def report_rejects(parsed: DataFrame, ok: Column, report: Observation | None) -> DataFrame:
+    """`parsed`, counting its rows (`read`) and those that are not `ok` (`rejected`) into `report` as they pass.
+
+    The counts come with the job that computes the rows; no second pass is made.
+    """
+    if report is None:
+        return parsed
+    return parsed.observe(report, F.count("*").alias("read"), F.count_if(~F.coalesce(ok, F.lit(False))).alias("rejected"))

@@ -45,20 +45,28 @@ def confusion_counts(scored: DataFrame, label: str = "label", prediction: str =
     """(label, prediction, n) for every pair over the class grid, zero cells included.
 
     The grid is every value seen as a label or a prediction, plus any
-    ``classes`` given. It is built by exploding one small aggregated row, not
-    by joining tables.
+    ``classes`` given.
     """
     counts = scored.groupBy(F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(
         F.count("*").alias("n"))
-    seen = counts.agg(F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("cls"))
+    return full_grid(counts, classes)
+
+
+def full_grid(counts: DataFrame, classes: list[float] | None = None) -> DataFrame:
+    """Counted (label, prediction, n) cells spread over all pairs of their classes.
+
+    The cells (at most classes^2) are gathered in one row, from which both the
+    grid and its counts are read, so the scored rows are computed once.
+    """
+    cells = counts.agg(F.collect_list(F.struct("label", "prediction", F.col("n").cast("bigint").alias("n"))).alias("cells"))
+    seen = F.flatten(F.transform("cells", lambda c: F.array(c["label"], c["prediction"])))
     if classes:
-        extra = F.array(*[F.lit(float(c)) for c in classes])
-        seen = seen.select(F.array_union("cls", extra).alias("cls"))
-    seen = seen.select(F.array_compact("cls").alias("cls"))
-    grid = seen.select(F.explode("cls").alias("label"), "cls").select(
-        "label", F.explode("cls").alias("prediction"))
-    return (grid.join(counts, ["label", "prediction"], "left")
-            .select("label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+        seen = F.concat(seen, F.array(*[F.lit(float(c)) for c in classes]))
+    grid = cells.select("cells", F.array_distinct(F.array_compact(seen)).alias("classes"))
+    pairs = grid.select("cells", "classes", F.explode("classes").alias("label")).select(
+        "cells", "label", F.explode("classes").alias("prediction"))
+    here = F.filter("cells", lambda c: (c["label"] == F.col("label")) & (c["prediction"] == F.col("prediction")))
+    return pairs.select("label", "prediction", F.coalesce(F.get(here, F.lit(0))["n"], F.lit(0)).cast("bigint").alias("n"))
 
 
 def class_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction",
@@ -78,34 +86,29 @@ def class_counts(scored: DataFrame, label: str = "label", prediction: str = "pre
     )
 
 
-def per_class_from_confusion(confusion: DataFrame) -> DataFrame:
+def per_class_from_confusion(confusion: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Precision, recall, false-positive rate and F1 per class from confusion counts.
 
-    Any zero denominator gives 0.0.
+    Any zero denominator gives 0.0. With `keys`, each group of them has its own
+    counts and figures.
     """
-    by_label = confusion.groupBy(F.col("label").alias("class")).agg(
-        F.sum("n").alias("support"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"))
-    by_pred = confusion.groupBy(F.col("prediction").alias("class")).agg(
-        F.sum(F.when(F.col("label") != F.col("prediction"), F.col("n")).otherwise(0)).alias("fp"))
-    joined = by_label.join(by_pred, "class", "full").withColumn(
-        "total", F.sum(F.coalesce("support", F.lit(0))).over(Window.partitionBy(F.lit(1))))
-    out = joined.select(
-        "class",
-        F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-        F.coalesce("tp", F.lit(0)).alias("tp"),
-        F.coalesce("fp", F.lit(0)).alias("fp"),
-        "total",
-    ).select(
-        "class", "support",
+    n, hit = F.col("n"), F.col("label") == F.col("prediction")
+    none = F.lit(0).cast("bigint")
+    # Each cell counts for the class of its label and, when wrong, against the class predicted.
+    sides = F.array(
+        F.struct(F.col("label").alias("class"), n.alias("support"), F.when(hit, n).otherwise(none).alias("tp"), none.alias("fp")),
+        F.struct(F.col("prediction").alias("class"), none.alias("support"), none.alias("tp"),
+                 F.when(hit, none).otherwise(n).alias("fp")))
+    out = confusion.select(*keys, F.explode(sides).alias("side")).groupBy(*keys, F.col("side.class").alias("class")).agg(
+        F.sum("side.support").alias("support"), F.sum("side.tp").alias("tp"), F.sum("side.fp").alias("fp")
+    ).withColumn("total", F.sum("support").over(Window.partitionBy(*(keys or [F.lit(1)])))).select(
+        *keys, "class", "support",
         _ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
         _ratio(F.col("tp"), F.col("support")).alias("recall"),
         _ratio(F.col("fp"), F.col("total") - F.col("support")).alias("fpr"),
     )
-    return out.select(
-        "class", "support", "precision", "recall", "fpr",
-        _ratio(2.0 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")).alias("f1"),
-    )
+    return out.withColumn(
+        "f1", _ratio(2.0 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
 
 
 def per_class_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -139,19 +142,25 @@ def weighted_metrics(scored: DataFrame, label: str = "label", prediction: str =
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", buckets: int = 64) -> DataFrame:
     """Unbinned area under the ROC curve: one row (positives, negatives, auc).
 
-    AUC = sum over distinct scores s of pos(s) * (negatives below s +
-    neg(s)/2), divided by P*N; null when a class is missing.
+    Scores are first reduced to one row per distinct score; null when a class
+    is missing.
+    """
+    return roc_auc_of_counts(scored.filter(F.col(label).isin(0.0, 1.0)).groupBy(F.col(score).alias("s")).agg(
+        F.count_if(F.col(label) == 1.0).alias("pos"),
+        F.count_if(F.col(label) == 0.0).alias("neg"),
+    ), buckets)
+
+
+def roc_auc_of_counts(per_score: DataFrame, buckets: int = 64) -> DataFrame:
+    """`roc_auc` from the positives and negatives at each distinct score: (s, pos, neg).
 
-    Scores are first reduced to one row per distinct score. The running
+    AUC = sum over distinct scores s of pos(s) * (negatives below s +
+    neg(s)/2), divided by P*N, in double precision. The running
     count of negatives below each score is computed per score range
     (ranges cut at approximate quantiles, so each holds a bounded share of
     the distinct scores) plus the total of all lower ranges; no step sorts
     all scores in one task.
     """
-    per_score = scored.filter(F.col(label).isin(0.0, 1.0)).groupBy(F.col(score).alias("s")).agg(
-        F.count_if(F.col(label) == 1.0).alias("pos"),
-        F.count_if(F.col(label) == 0.0).alias("neg"),
-    )
     cuts = per_score.agg(F.percentile_approx("s", [i / buckets for i in range(1, buckets)], 1000)).first()[0] or []
     cut_arr = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<double>")
     ranged = per_score.withColumn("b", F.size(F.filter(cut_arr, lambda c: c < F.col("s"))))
@@ -168,7 +177,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", bucke
     return agg.select(
         F.coalesce("P", F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce("N", F.lit(0)).cast("bigint").alias("negatives"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("C") / (F.col("P") * F.col("N"))).alias("auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("C") / (F.col("P").cast("double") * F.col("N"))).alias("auc"),
     )
 
 

@@ -226,11 +226,7 @@ def _confusion_with_classes(scored: DataFrame, extra_labels: DataFrame) -> DataF
     """
     marker = extra_labels.select("label", F.col("label").alias("prediction"), F.lit(0).alias("w"))
     rows = scored.select("label", "prediction", F.lit(1).alias("w")).unionByName(marker)
-    counts = rows.groupBy("label", "prediction").agg(F.sum("w").alias("n"))
-    grid_src = counts.agg(F.array_compact(F.array_union(F.collect_set("label"), F.collect_set("prediction"))).alias("c"))
-    grid = grid_src.select(F.explode("c").alias("label"), "c").select("label", F.explode("c").alias("prediction"))
-    return grid.join(counts, ["label", "prediction"], "left").select(
-        "label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    return metrics.full_grid(rows.groupBy("label", "prediction").agg(F.sum("w").alias("n")))
 
 
 def knn_in_sample(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -274,20 +270,8 @@ def _cv_predictions(train: DataFrame, ks: list[int], folds: int, seed: int) -> D
 def _weighted_f1_by(scored: DataFrame, keys: list[str]) -> DataFrame:
     """Support-weighted F1 per group of `keys` from one confusion aggregate."""
     counts = scored.groupBy(*keys, "label", "prediction").agg(F.count("*").alias("n"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys)
-    sup = counts.groupBy(*keys, F.col("label").alias("class")).agg(
-        F.sum("n").alias("support"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"))
-    pred = counts.groupBy(*keys, F.col("prediction").alias("class")).agg(
-        F.sum(F.when(F.col("label") != F.col("prediction"), F.col("n")).otherwise(0)).alias("fp"))
-    per = sup.join(pred, [*keys, "class"], "full").fillna(0, ["support", "tp", "fp"])
-    per = per.withColumn("total", F.sum("support").over(w))
-    prec = F.when(F.col("tp") + F.col("fp") == 0, 0.0).otherwise(F.col("tp") / (F.col("tp") + F.col("fp")))
-    rec = F.when(F.col("support") == 0, 0.0).otherwise(F.col("tp") / F.col("support"))
-    per = per.withColumn("p", prec).withColumn("r", rec).withColumn(
-        "f1", F.when(F.col("p") + F.col("r") == 0, 0.0).otherwise(2 * F.col("p") * F.col("r") / (F.col("p") + F.col("r"))))
-    return per.groupBy(*keys).agg((F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("f1"))
+    return metrics.per_class_from_confusion(counts, tuple(keys)).groupBy(*keys).agg(
+        (F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("f1"))
 
 
 def cross_validate_knn(spark: SparkSession, data_dir: str, k: int = 3, folds: int = 5, seed: int = 7) -> DataFrame:
@@ -308,7 +292,8 @@ def grid_search_knn(spark: SparkSession, data_dir: str, grid=(3,), folds: int =
     train, test = train_test(spark, data_dir)
     preds = _cv_predictions(train, ks, folds, seed)
     fold_f1 = _weighted_f1_by(preds, ["k", "fold"])
-    means = fold_f1.groupBy("k").agg(F.avg("f1").alias("mean_f1"))
+    # One row per k, kept because both the choice and the report read it.
+    means = fold_f1.groupBy("k").agg(F.avg("f1").alias("mean_f1")).checkpoint()
     order = F.create_map(*[x for i, k in enumerate(ks) for x in (F.lit(k), F.lit(i))])
     ranked = means.withColumn("_o", order[F.col("k")]).withColumn(
         "best", F.row_number().over(Window.orderBy(F.desc("mean_f1"), "_o")) == 1)

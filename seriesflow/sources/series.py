@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from seriesflow.functions.parsing import (
     all_finite,
     parse_labeled_line,
     remap_label,
+    report_rejects,
     is_number_token,
     split_fields,
 )
@@ -124,14 +125,14 @@ def wide_column_names(width: int = SERIES_WIDTH) -> list[str]:
 def wide_from_lines(lines: DataFrame, width: int = SERIES_WIDTH, keep=("line_id",)) -> DataFrame:
     """Spread each line into string columns ``_c0.._c<width>``.
 
-    A line whose field count differs from ``width + 1``, or with a field that
-    is not a number, gets null in every column, so the cast and assembly
-    steps reject it.
+    A line whose field count differs from ``width + 1`` gets null in every
+    column, as its fields have no known place. A field that is not a number
+    is null itself and leaves the others as they are.
     """
     fields = split_fields(F.col("value"))
-    ok = (F.size(fields) == width + 1) & F.forall(fields, is_number_token)
+    numbers = F.transform(fields, lambda field: F.when(is_number_token(field), field))
     # Split and check once per line; the spread below only indexes the array.
-    checked = lines.select(*keep, F.when(ok, fields).alias("_fields"))
+    checked = lines.select(*keep, F.when(F.size(fields) == width + 1, numbers).alias("_fields"))
     return checked.select(
         *keep,
         *[F.col("_fields")[i].alias(name) for i, name in enumerate(wide_column_names(width))],
@@ -171,13 +172,15 @@ def select_columns(wide: DataFrame, label_col: str = "_c0", id_col: str = "line_
 
 
 def assemble_features(
-    wide: DataFrame, feature_cols: list[str], label_col: str = "label", id_col: str = "line_id"
+    wide: DataFrame, feature_cols: list[str], label_col: str = "label", id_col: str = "line_id",
+    report: Observation | None = None
 ) -> DataFrame:
     """Pack numeric columns into one array; rows with a null or non-finite value are dropped.
 
-    Use `assembly_rejects` for the rejected rows.
+    `report` receives the number of rows read and rejected once the result has
+    been computed; `assembly_rejects` returns the rejected rows themselves.
     """
-    packed = _packed(wide, feature_cols, label_col, id_col)
+    packed = report_rejects(_packed(wide, feature_cols, label_col, id_col), F.col("_ok"), report)
     return packed.filter(F.col("_ok")).drop("_ok")
 
 
@@ -203,8 +206,3 @@ def wide_series(wide_cast: DataFrame, width: int = SERIES_WIDTH, id_col: str = "
 
 def _finite_col(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
-def count_rejects(total: DataFrame, kept: DataFrame) -> int:
-    """Rows dropped between two stages, for logging."""
-    return total.count() - kept.count()

@@ -66,3 +66,28 @@ def test_empty_input(spark):
 def test_class_counts_never_null(spark):
     cc = metrics.class_counts(scored(spark, [(1, 0.0, 0.0, 0.0)])).first()
     assert cc["label_1"] == 0 and cc["predicted_1"] == 0 and cc["label_other"] == 1
+
+
+def test_auc_of_billions_of_rows(spark):
+    counts = [(0.1, 1_000_000_000, 3_000_000_000), (0.9, 3_000_000_000, 1_000_000_000)]
+    got = metrics.roc_auc_of_counts(spark.createDataFrame(counts, "s double, pos bigint, neg bigint")).first()
+    # Ordered pairs: 3 x 3; tied pairs count half: (1 x 3 + 3 x 1) / 2; of 4 x 4.
+    assert got["positives"] == got["negatives"] == 4_000_000_000
+    assert got["auc"] == pytest.approx(12 / 16)
+
+
+def test_figures_per_group(spark):
+    cells = [("a", 1.0, 1.0, 3), ("a", 0.0, 1.0, 1), ("b", 0.0, 0.0, 2)]
+    got = metrics.per_class_from_confusion(
+        spark.createDataFrame(cells, "g string, label double, prediction double, n bigint"), ("g",)).collect()
+    figures = {(r["g"], r["class"]): (r["support"], r["precision"], r["recall"], r["fpr"]) for r in got}
+    assert figures == {("a", 1.0): (3, 0.75, 1.0, 1.0), ("a", 0.0): (1, 0.0, 0.0, 0.0), ("b", 0.0): (2, 1.0, 1.0, 0.0)}
+
+
+def test_scored_rows_are_read_once(spark, tmp_path):
+    path = str(tmp_path / "scored")
+    scored(spark, [(1, 1.0, 0.5, 1.0), (2, 0.0, 0.5, 1.0)]).write.parquet(path)
+    table = spark.read.parquet(path)
+    for figures in (metrics.confusion_counts(table), metrics.per_class_metrics(table)):
+        plan = figures._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parquet") == 1
