@@ -28,6 +28,8 @@ OWN_INPUTS = SHARED_INPUTS = 4096
 OWN_CLASSES = SHARED_CLASSES = 64
 SIDE = 2
 EMBEDDING, HIDDEN = 16, 32
+# Numbers of the network that travel and are averaged together.
+SLICE = 1024
 ROUNDS = 3
 COUNTED_BYTES = 1 << 21
 BATCH_WORDS = 2048
@@ -165,16 +167,20 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, network: list[np.ndarra
                 for start in range(0, len(classes), BATCH_WORDS):
                     trainer.learn(around[start:start + BATCH_WORDS], classes[start:start + BATCH_WORDS])
         if trainer.steps:
-            flat = np.concatenate([layer.ravel() for layer in trainer.network]).astype(np.float64) * trainer.steps
+            flat = np.concatenate([layer.ravel() for layer in trainer.network])
+            slices = [flat[start:start + SLICE] for start in range(0, len(flat), SLICE)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), trainer.steps))],
-                names=["place", "value", "steps"])
-
-    rows = docs.select("text").mapInArrow(train, "place long, value double, steps long").groupBy("place").agg(
-        (F.sum("value") / F.sum("steps")).alias("value")).toPandas()
+                [pa.array(range(len(slices)), pa.int64()), pa.array([trainer.steps] * len(slices), pa.int64()),
+                 pa.array(slices, pa.list_(pa.float32()))],
+                names=["slice", "steps", "values"])
+
+    # Copies travel as arrays, a third of the size of single numbers, and are taken apart where they are summed.
+    copies = docs.select("text").mapInArrow(train, "slice long, steps long, values array<float>").repartition("slice")
+    rows = copies.select("slice", "steps", F.posexplode("values").alias("place", "value")).groupBy("slice", "place").agg(
+        (F.sum(F.col("value").cast("double") * F.col("steps")) / F.sum("steps")).alias("value")).toPandas()
     if not len(rows):
         return network
-    flat = rows.sort_values("place")["value"].to_numpy(np.float32)
+    flat = rows.sort_values(["slice", "place"])["value"].to_numpy(np.float32)
     parts = np.split(flat, np.cumsum([layer.size for layer in network])[:-1])
     return [part.reshape(layer.shape) for part, layer in zip(parts, network)]
 
