@@ -174,13 +174,24 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, network: list[np.ndarra
                  pa.array(slices, pa.list_(pa.float32()))],
                 names=["slice", "steps", "values"])
 
-    # Copies travel as arrays, a third of the size of single numbers, and are taken apart where they are summed.
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, steps = {}, {}
+        for batch in batches:
+            for i, (part, taken) in enumerate(zip(batch.column("slice").to_pylist(), batch.column("steps").to_pylist())):
+                values = batch.column("values")[i].values.to_numpy().astype(np.float64)
+                sums[part] = sums.get(part, 0) + values * taken
+                steps[part] = steps.get(part, 0) + taken
+        for part in sums:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int64()), pa.array([sums[part] / steps[part]], pa.list_(pa.float64()))],
+                names=["slice", "values"])
+
+    # All copies of a slice meet in one task, which adds them up as they stream in.
     copies = docs.select("text").mapInArrow(train, "slice long, steps long, values array<float>").repartition("slice")
-    rows = copies.select("slice", "steps", F.posexplode("values").alias("place", "value")).groupBy("slice", "place").agg(
-        (F.sum(F.col("value").cast("double") * F.col("steps")) / F.sum("steps")).alias("value")).toPandas()
-    if not len(rows):
+    rows = copies.mapInArrow(average, "slice long, values array<double>").orderBy("slice").collect()
+    if not rows:
         return network
-    flat = rows.sort_values(["slice", "place"])["value"].to_numpy(np.float32)
+    flat = np.concatenate([row["values"] for row in rows]).astype(np.float32)
     parts = np.split(flat, np.cumsum([layer.size for layer in network])[:-1])
     return [part.reshape(layer.shape) for part, layer in zip(parts, network)]
 
