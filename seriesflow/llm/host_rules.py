@@ -1,7 +1,7 @@
 """Quality rules per document, with a verdict per host.
 
-A document fails on its own text when it has too few words or repeats itself
-too much. Failures are then counted per host; each host's failure rate is
+A document fails on its own text when it has too few words, repeats itself
+too much or is full of symbols. Failures are then counted per host; each host's failure rate is
 shrunk towards the rate of all hosts with a beta prior fitted to the hosts
 themselves, and documents of hosts whose shrunk rate is extreme are rejected
 too. Everything is built from DataFrame functions.
@@ -19,6 +19,8 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+# More symbols than this for 100 words are typical of markup, tables and debris.
+MAX_SYMBOL_PERCENT = 10
 # A host is rejected when even its shrunk failure rate is above this share.
 MAX_HOST_RATE = 0.8
 # Documents of one host meet its verdict in this many parts, as one host may hold much of the corpus.
@@ -77,6 +79,10 @@ def fails_alone(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
 
 
+def symbol_ridden(n_words: Column, n_symbols: Column) -> Column:
+    return 100 * n_symbols > MAX_SYMBOL_PERCENT * n_words
+
+
 def host_verdicts(ruled: DataFrame) -> DataFrame:
     """Failure rate of each host, shrunk by a beta prior that all hosts share: host, n_docs, n_failed, rate, host_ok.
 
@@ -85,7 +91,7 @@ def host_verdicts(ruled: DataFrame) -> DataFrame:
     stays near the mean and only a large, consistently bad one is rejected.
     """
     hosts = ruled.groupBy("host").agg(
-        F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
+        F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed"))
     rate = F.col("n_failed") / F.col("n_docs")
     moments = hosts.agg(F.avg(rate).alias("m"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("v"))
     mean, spread = F.col("m"), F.col("v")
@@ -100,17 +106,19 @@ def host_verdicts(ruled: DataFrame) -> DataFrame:
 def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """Rule figures, `base_failed` and `kept` for every document.
 
-    A document is kept when it passes its own rules and its host is accepted.
+    `base_failed` tells of too few or repeated words only. A document is kept
+    when it passes these rules and the one on symbols, and its host is accepted.
     Documents without a host form one group, which is never rejected.
     """
     ruled = stored(document_rules(docs, key, text, host).withColumn(
-        "base_failed", fails_alone(F.col("n_words"), F.col("n_repeat_words"))))
+        "base_failed", fails_alone(F.col("n_words"), F.col("n_repeat_words"))).withColumn(
+        "failed", F.col("base_failed") | symbol_ridden(F.col("n_words"), F.col("n_symbols"))))
     rejected = host_verdicts(ruled.where(F.col("host").isNotNull())).where(~F.col("host_ok")).select(
         "host", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"), F.lit(True).alias("host_rejected"))
     dealt = ruled.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(HOST_PARTS)).cast("int"))
     return dealt.join(rejected, ["host", "part"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.col("host_rejected").isNull()).alias("kept"))
+        (~F.col("failed") & F.col("host_rejected").isNull()).alias("kept"))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

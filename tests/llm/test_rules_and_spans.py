@@ -37,6 +37,16 @@ def test_bad_hosts_are_rejected_whole(spark):
     assert all(r["kept"] for i, r in found.items() if i >= 1000)
 
 
+def test_symbols_fail_documents_and_their_host(spark):
+    # Made-up debris: 30 words with 3 symbols are accepted, with 4 they are not.
+    good = " ".join(f"w{i}" for i in range(30))
+    rows = [(h * 1000 + i, good + ("|#$%" if h == 0 and i else "|#$"), f"h{h}") for h in range(5) for i in range(200)]
+    found = {r["doc_id"]: r for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert not any(r["base_failed"] for r in found.values())
+    assert not any(r["kept"] for i, r in found.items() if i < 1000)
+    assert all(r["kept"] for i, r in found.items() if i >= 1000)
+
+
 # Made-up personal data, some of it deliberately wrong.
 PERSONAL = [
     None, "", "write to ann.lee+x@mail.example.org, or bob@localhost and c@d.e.", "日本 10.0.0.1 and 10.0.0.256 1.2.3.4.5 01.002.3.4",
