@@ -1,13 +1,15 @@
 """Score texts by how well each word is predicted from the words on both its sides.
 
-1. Words of all documents are counted in hashed slots. Frequent slots get a
-   class and an embedding of their own, the others share some.
-2. A small network is trained to predict a word's class from two words before
-   and two after it. Documents are mixed over many tasks, each task trains a copy
-   of the network on its share, and the copies are averaged; every document
-   takes part in one of the rounds.
+1. The uses of every word are counted in a table. The most frequent words get a
+   number of their own in the network, the others share some.
+2. A small network is trained to predict the class of a word's number from two
+   words before and two after it.
+   Documents are mixed over many tasks, each task trains a copy of the network
+   on its share, and the copies are averaged; every document takes part in one
+   of the rounds.
 3. A word's log-probability is that of its class in its place plus that of the
-   word within the class. Their sum is the document's pseudo-likelihood.
+   word within the class. The sum over all words is
+   the document's pseudo-likelihood.
 """
 
 from __future__ import annotations
@@ -20,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm.inputs import keyed_text, read_table
+from seriesflow.llm.inputs import keyed_text, read_table, stored
 from seriesflow.llm.word_arrays import ALPHANUMERIC, LOWER_CASE, WordBlock, WordReader
 
-SLOTS = 1 << 18
-OWN_INPUTS = SHARED_INPUTS = 4096
+# Tasks hold the counts of words with more than one in so many uses, which are fewer words than that.
+KNOWN_WORDS = 1 << 19
+OWN_NUMBERS = SHARED_NUMBERS = 4096
+# The first numbers are a class each; the others are dealt over classes of so many members.
 OWN_CLASSES = SHARED_CLASSES = 64
+MEMBERS = (OWN_NUMBERS + SHARED_NUMBERS - OWN_CLASSES) // SHARED_CLASSES
 SIDE = 2
 EMBEDDING, HIDDEN = 16, 32
 # Numbers of the network that travel and are averaged together.
@@ -36,62 +41,102 @@ BATCH_WORDS = 2048
 LEARNING_RATE = 0.02
 # Characters that one copy of the network is trained on, over all rounds.
 SHARE_CHARS = 32_000_000
-SCORES = "doc_id long, n_words long, log_likelihood double"
+SCORES = "doc_id long, n_words long, log_likelihood double, rare array<long>"
 
 
 @dataclass
-class Vocabulary:
-    """What each slot is to the network: its input number, its class, and its log share of that class."""
+class KnownWords:
+    """What tasks know of words: numbers and log shares of frequent ones by their code, and the frequency of all numbers."""
 
-    inputs: np.ndarray
-    classes: np.ndarray
+    codes: np.ndarray
+    numbers: np.ndarray
     log_share: np.ndarray
+    shared_log: np.ndarray  # log of all uses of each shared number
     class_log: np.ndarray
+    member_log: np.ndarray
 
+    def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number and log share of each word, and whether it is known; else its own uses are missing in the share."""
+        at = np.searchsorted(self.codes, codes)
+        known, shared = self.codes[at] == codes, shared_number(codes)
+        return (np.where(known, self.numbers[at], OWN_NUMBERS + shared),
+                np.where(known, self.log_share[at], -self.shared_log[shared]), known)
 
-def count_slots(docs: DataFrame) -> np.ndarray:
-    """Uses of each slot over all documents. Only one number per slot reaches the caller."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, total = WordReader(ALPHANUMERIC, LOWER_CASE), np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            # Larger blocks than usual: each bincount passes over all slots.
-            for block in reader.blocks(batch.column("text"), COUNTED_BYTES):
-                total += np.bincount(slots_of(block.codes), minlength=SLOTS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "uses"])
 
-    rows = keyed_text(docs).select("text").mapInArrow(count, "slot long, uses long").groupBy("slot").agg(
-        F.sum("uses").alias("uses")).toPandas()
-    counts = np.zeros(SLOTS, np.int64)
-    counts[rows["slot"].to_numpy(np.int64)] = rows["uses"].to_numpy(np.int64)
-    return counts
-
-
-def slots_of(codes: np.ndarray) -> np.ndarray:
-    return (codes & np.uint64(SLOTS - 1)).astype(np.int64)
+@dataclass
+class Vocabulary:
+    """The uses of every word as a table, and the part of fixed size that tasks hold."""
 
+    uses: DataFrame
+    known: KnownWords
 
-def build_vocabulary(counts: np.ndarray) -> Vocabulary:
-    rank = np.empty(SLOTS, np.int64)
-    rank[np.argsort(-counts, kind="stable")] = np.arange(SLOTS)
-    # Input 0 stands for the places before and after a text.
-    inputs = np.where(rank < OWN_INPUTS, rank, OWN_INPUTS + rank % SHARED_INPUTS) + 1
-    classes = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + rank % SHARED_CLASSES)
-    smooth = counts + 0.5
-    totals = np.bincount(classes, smooth)
-    return Vocabulary(inputs.astype(np.int32), classes.astype(np.int32),
-                      np.log(smooth / totals[classes]).astype(np.float32), np.log(totals / totals.sum()).astype(np.float32))
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """Uses of each word over all documents: code, uses."""
 
-def new_network(vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Embeddings, the hidden layer with its bias, and the output layer, whose bias starts at the classes' frequency."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = WordReader(ALPHANUMERIC, LOWER_CASE)
+        for batch in batches:
+            # Larger blocks than usual leave fewer rows.
+            for block in reader.blocks(batch.column("text"), COUNTED_BYTES):
+                codes, uses = np.unique(block.codes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(uses)], names=["code", "uses"])
+
+    return keyed_text(docs).select("text").mapInArrow(count, "code long, uses long").groupBy("code").agg(
+        F.sum("uses").alias("uses"))
+
+
+def shared_number(codes: np.ndarray) -> np.ndarray:
+    return (codes & np.uint64(SHARED_NUMBERS - 1)).astype(np.int64)
+
+
+def build_vocabulary(uses: DataFrame) -> Vocabulary:
+    """Number the words of a table of code and uses, which is read several times."""
+    # Each word counts half a use more, and each shared number has room for one unseen word.
+    sums = uses.groupBy(F.col("code").bitwiseAND(F.lit(SHARED_NUMBERS - 1)).alias("number")).agg(
+        F.sum("uses").alias("uses"), F.count("*").alias("words")).toPandas()
+    shared = np.full(SHARED_NUMBERS, 0.5)
+    shared[sums["number"].to_numpy(np.int64)] += sums["uses"].to_numpy(float) + 0.5 * sums["words"].to_numpy(float)
+    known = uses.where(F.col("uses") > int(sums["uses"].sum()) / KNOWN_WORDS).toPandas().sort_values(
+        ["uses", "code"], ascending=[False, True])
+    return Vocabulary(uses, number_words(known["code"].to_numpy(np.int64).view(np.uint64), known["uses"].to_numpy(float), shared))
+
+
+def number_words(codes: np.ndarray, uses: np.ndarray, shared: np.ndarray) -> KnownWords:
+    """Number known words, given by falling uses; `shared` has the uses of all words by the number they would share."""
+    numbers, smooth = OWN_NUMBERS + shared_number(codes), uses + 0.5
+    own = np.full(OWN_NUMBERS, 0.5)
+    n_own = min(len(codes), OWN_NUMBERS)
+    own[:n_own] = smooth[:n_own]
+    shared = np.maximum(shared - np.bincount(numbers[:n_own] - OWN_NUMBERS, smooth[:n_own], SHARED_NUMBERS), 0.5)
+    log_share = np.log(smooth / shared[numbers - OWN_NUMBERS])
+    numbers[:n_own], log_share[:n_own] = np.arange(n_own), 0
+    totals = np.concatenate([own, shared])
+    members = totals[OWN_CLASSES:].reshape(MEMBERS, SHARED_CLASSES).T
+    classes = np.concatenate([totals[:OWN_CLASSES], members.sum(axis=1)])
+    order = np.argsort(codes)
+    # The greatest code ends the list, so that every search stops at an entry.
+    return KnownWords(
+        np.append(codes[order], np.uint64(2**64 - 1)), np.append(numbers[order], OWN_NUMBERS + SHARED_NUMBERS - 1).astype(np.int32),
+        np.append(log_share[order], np.log(0.5 / shared[-1])), np.log(shared),
+        np.log(classes / classes.sum()).astype(np.float32),
+        np.log(members / members.sum(axis=1, keepdims=True)).astype(np.float32))
+
+
+def places_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each number and its place among the members; -1 where it is a class of its own."""
+    members = numbers // SHARED_CLASSES - 1
+    return np.where(members < 0, numbers, OWN_CLASSES + numbers % SHARED_CLASSES), members
+
+
+def new_network(known: KnownWords) -> list[np.ndarray]:
+    """Embeddings, the hidden layer with its bias, and the classes' layer, whose bias starts at their frequency."""
     random = np.random.default_rng(11)
-    sizes = [(1 + OWN_INPUTS + SHARED_INPUTS, EMBEDDING), (2 * SIDE * EMBEDDING, HIDDEN), (HIDDEN,),
+    sizes = [(1 + OWN_NUMBERS + SHARED_NUMBERS, EMBEDDING), (2 * SIDE * EMBEDDING, HIDDEN), (HIDDEN,),
              (HIDDEN, OWN_CLASSES + SHARED_CLASSES)]
     scales = [0.3, 0.15, 0.0, 0.05]
     return [(random.standard_normal(size) * scale).astype(np.float32) for size, scale in zip(sizes, scales)] + [
-        vocabulary.class_log.copy()]
+        known.class_log.copy()]
 
 
 def surroundings(inputs: np.ndarray, row_words: np.ndarray) -> np.ndarray:
@@ -117,6 +162,15 @@ def class_chances(network: list[np.ndarray], around: np.ndarray, classes: np.nda
     return right - np.log(total), chances / total[:, None], hidden, seen
 
 
+def number_chances(network: list[np.ndarray], member_log: np.ndarray, around: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Log-probability of the given number in each place."""
+    classes, members = places_of(numbers)
+    logs = class_chances(network, around, classes)[0]
+    inside = np.flatnonzero(members >= 0)
+    logs[inside] += member_log[classes[inside] - OWN_CLASSES, members[inside]]
+    return logs
+
+
 def gradients(network: list[np.ndarray], around: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
     """Slopes of the mean negative log-probability of the right classes."""
     _, wrong, hidden, seen = class_chances(network, around, classes)
@@ -142,30 +196,27 @@ class Trainer:
         self.square = [np.zeros_like(layer) for layer in network]
         self.steps = 0
 
-    def learn(self, around: np.ndarray, classes: np.ndarray) -> None:
+    def learn(self, around: np.ndarray, numbers: np.ndarray) -> None:
         self.steps += 1
         rate = LEARNING_RATE * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
-        for layer, slope, mean, square in zip(self.network, gradients(self.network, around, classes), self.mean, self.square):
+        slopes = gradients(self.network, around, places_of(numbers)[0])
+        for layer, slope, mean, square in zip(self.network, slopes, self.mean, self.square):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             layer -= np.float32(rate) * mean / (np.sqrt(square) + np.float32(1e-6))
 
 
-def _examples(block: WordBlock, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    slots = slots_of(block.codes)
-    return slots, vocabulary.classes[slots], surroundings(vocabulary.inputs[slots], block.row_words)
-
-
-def train_round(docs: DataFrame, vocabulary: Vocabulary, network: list[np.ndarray]) -> list[np.ndarray]:
+def train_round(docs: DataFrame, known: KnownWords, network: list[np.ndarray]) -> list[np.ndarray]:
     """Train a copy of the network on each partition and return their mean, weighted by the steps taken."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, trainer = WordReader(ALPHANUMERIC, LOWER_CASE), Trainer(network)
         for batch in batches:
             for block in reader.blocks(batch.column("text")):
-                _, classes, around = _examples(block, vocabulary)
-                for start in range(0, len(classes), BATCH_WORDS):
-                    trainer.learn(around[start:start + BATCH_WORDS], classes[start:start + BATCH_WORDS])
+                numbers = known.look_up(block.codes)[0]
+                around = surroundings(numbers + 1, block.row_words)
+                for start in range(0, len(numbers), BATCH_WORDS):
+                    trainer.learn(around[start:start + BATCH_WORDS], numbers[start:start + BATCH_WORDS])
         if trainer.steps:
             flat = np.concatenate([layer.ravel() for layer in trainer.network])
             slices = [flat[start:start + SLICE] for start in range(0, len(flat), SLICE)]
@@ -197,9 +248,9 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, network: list[np.ndarra
 
 
 def fit_network(docs: DataFrame) -> tuple[Vocabulary, list[np.ndarray]]:
-    """Vocabulary and network from all documents. Both have a fixed size, whatever the corpus."""
-    vocabulary = build_vocabulary(count_slots(docs))
-    network = new_network(vocabulary)
+    """Vocabulary and network from all documents. Only the table of word counts grows with the corpus."""
+    vocabulary = build_vocabulary(stored(count_words(docs)))
+    network = new_network(vocabulary.known)
     texts = keyed_text(docs)
     chars = texts.agg(F.coalesce(F.sum(F.length("text").cast("long")), F.lit(0))).first()[0]
     shares = 1 + int(chars) // SHARE_CHARS
@@ -207,31 +258,40 @@ def fit_network(docs: DataFrame) -> tuple[Vocabulary, list[np.ndarray]]:
     for turn in range(ROUNDS):
         part = texts.where(F.pmod(mixed, F.lit(ROUNDS)) == turn)
         # Mixing keeps a large source from filling whole tasks and pulling their copies its own way.
-        network = train_round(part.repartition(shares, F.xxhash64(mixed)), vocabulary, network)
+        network = train_round(part.repartition(shares, F.xxhash64(mixed)), vocabulary.known, network)
     return vocabulary, network
 
 
 def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: list[np.ndarray]) -> DataFrame:
     """doc_id, n_words and log_likelihood of every document; without words it is 0."""
+    known = vocabulary.known
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(ALPHANUMERIC, LOWER_CASE)
         for batch in batches:
-            sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+            sizes, sums, rare, n_rare = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
             for block in reader.blocks(batch.column("text")):
-                slots, classes, around = _examples(block, vocabulary)
-                logs = vocabulary.log_share[slots].astype(np.float64)
-                for start in range(0, len(slots), BATCH_WORDS):
+                numbers, logs, found = known.look_up(block.codes)
+                around = surroundings(numbers + 1, block.row_words)
+                for start in range(0, len(numbers), BATCH_WORDS):
                     part = slice(start, start + BATCH_WORDS)
-                    logs[part] += class_chances(network, around[part], classes[part])[0]
-                total = np.concatenate([[0.0], np.cumsum(logs)])[block.row_words]
+                    logs[part] += number_chances(network, known.member_log, around[part], numbers[part])
                 sizes.append(np.diff(block.row_words))
-                sums.append(np.diff(total))
+                sums.append(np.diff(np.concatenate([[0.0], np.cumsum(logs)])[block.row_words]))
+                rare.append(block.codes[~found])
+                n_rare.append(np.diff(np.concatenate([[0], np.cumsum(~found)])[block.row_words]))
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.cumsum(np.concatenate(n_rare)), pa.int32()), pa.array(np.concatenate(rare).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(sums))],
-                names=["doc_id", "n_words", "log_likelihood"])
-
-    return keyed_text(docs).mapInArrow(score, SCORES)
+                [batch.column("doc_id"), pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(sums)), lists],
+                names=["doc_id", "n_words", "log_likelihood", "rare"])
+
+    scored = stored(keyed_text(docs).mapInArrow(score, SCORES).withColumn("row", F.monotonically_increasing_id()))
+    # Frequent words are known to the tasks, so no word of the counted documents has many rows here.
+    shares = scored.select("row", F.explode("rare").alias("code")).join(vocabulary.uses, "code", "left").groupBy("row").agg(
+        F.sum(F.log(F.coalesce("uses", F.lit(0)) + 0.5)).alias("log_uses"))
+    return scored.join(shares, "row", "left").select(
+        "doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("log_uses", F.lit(0.0))).alias("log_likelihood"))
 
 
 def score_by_both_sides(docs: DataFrame) -> DataFrame:

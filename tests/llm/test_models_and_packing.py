@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm.chat_trees import format_trees, formatted_digest, link_turns, read_turns
 from seriesflow.llm.masked_words import (
-    build_vocabulary, class_chances, fit_network, gradients, new_network, score_by_both_sides, score_documents)
+    SHARED_NUMBERS, fit_network, gradients, new_network, number_chances, number_words, places_of, score_by_both_sides, score_documents)
 from seriesflow.llm.packing import END_OF_DOCUMENT, SEQUENCE_TOKENS, cut_documents, pack_pieces, sequences
 from seriesflow.llm.toxicity import best_segments, score_toxicity
+from seriesflow.llm.word_arrays import scrambled
 
 
 def test_packed_pieces_hold_every_token(docs, texts, odd_docs, no_docs):
@@ -109,13 +110,30 @@ def test_natural_order_is_more_predictable(spark, data_root, odd_docs, no_docs):
     assert score_by_both_sides(no_docs).count() == 0
 
 
+def test_rare_words_keep_their_own_counts(spark):
+    # Of 3000 made-up words many agree in the last 18 bits of their codes; every second one is frequent.
+    pick, words = random.Random(6), [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(pick.sample(words[::2], 1500))) for i in range(400)] + [(-1, " ".join(pick.sample(words, 3000)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    vocabulary, network = fit_network(docs)
+    single = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    score = {r["doc_id"]: r["log_likelihood"] for r in score_documents(single, vocabulary, network).collect()}
+    assert max(score[i] for i in range(1, 3000, 2)) < min(score[i] for i in range(0, 3000, 2)) - 1
+    assert vocabulary.uses.count() == 3000 and len(vocabulary.known.codes) == 1501
+
+
 def test_gradients_match_differences():
-    network = [layer.astype(np.float64) for layer in new_network(build_vocabulary(np.arange(1 << 18)))]
-    around, classes = np.array([[0, 3, 5, 3], [7, 0, 0, 2]]), np.array([4, 100])
-    slopes = gradients(network, around, classes)
+    codes = scrambled(np.arange(1, 9001, dtype=np.uint64))
+    known = number_words(codes, np.arange(9000.0, 0, -1), np.full(SHARED_NUMBERS, 1e5))
+    network, member_log = [layer.astype(np.float64) for layer in new_network(known)], known.member_log.astype(np.float64)
+    # Number 100 is member 0 of the shared class 36, number 5000 is member 77 of the shared class 8.
+    around, numbers = np.array([[0, 3, 5, 3], [7, 0, 0, 2], [1, 1, 4, 9]]), np.array([4, 100, 5000])
+    slopes = gradients(network, around, places_of(numbers)[0])
+    every = number_chances(network, member_log, np.repeat(around[:1], 8192, axis=0), np.arange(8192))
+    assert np.exp(every).sum() == pytest.approx(1)
 
     def loss():
-        return -class_chances(network, around, classes)[0].mean()
+        return -number_chances(network, member_log, around, numbers).mean()
 
     for layer, slope, place in zip(network, slopes, [(3, 2), (5, 1), (4,), (3, 100), (4,)]):
         before = layer[place]
