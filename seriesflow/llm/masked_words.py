@@ -2,13 +2,13 @@
 
 1. The uses of every word are counted in a table. The most frequent words get a
    number of their own in the network, the others share some.
-2. A small network is trained to predict the class of a word's number from two
-   words before and two after it.
+2. A small network is trained to predict a word's number from two words before
+   and two after it: first a class of numbers, then the number within the class.
    Documents are mixed over many tasks, each task trains a copy of the network
    on its share, and the copies are averaged; every document takes part in one
    of the rounds.
-3. A word's log-probability is that of its class in its place plus that of the
-   word within the class. The sum over all words is
+3. A word's log-probability is that of its number in its place plus, where words
+   share the number, that of its share in their uses. The sum over all words is
    the document's pseudo-likelihood.
 """
 
@@ -130,13 +130,16 @@ def places_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def new_network(known: KnownWords) -> list[np.ndarray]:
-    """Embeddings, the hidden layer with its bias, and the classes' layer, whose bias starts at their frequency."""
+    """Embeddings, the hidden layer with its bias, the classes' layer, whose bias starts at their frequency, and the members' two.
+
+    The members' layer is shared by all classes; each class weighs the hidden values in its own way before it.
+    """
     random = np.random.default_rng(11)
     sizes = [(1 + OWN_NUMBERS + SHARED_NUMBERS, EMBEDDING), (2 * SIDE * EMBEDDING, HIDDEN), (HIDDEN,),
-             (HIDDEN, OWN_CLASSES + SHARED_CLASSES)]
-    scales = [0.3, 0.15, 0.0, 0.05]
-    return [(random.standard_normal(size) * scale).astype(np.float32) for size, scale in zip(sizes, scales)] + [
-        known.class_log.copy()]
+             (HIDDEN, OWN_CLASSES + SHARED_CLASSES), (SHARED_CLASSES, HIDDEN), (HIDDEN, MEMBERS)]
+    scales = [0.3, 0.15, 0.0, 0.05, 1.0, 0.05]
+    layers = [(random.standard_normal(size) * scale).astype(np.float32) for size, scale in zip(sizes, scales)]
+    return [*layers[:4], known.class_log.copy(), *layers[4:]]
 
 
 def surroundings(inputs: np.ndarray, row_words: np.ndarray) -> np.ndarray:
@@ -150,7 +153,7 @@ def surroundings(inputs: np.ndarray, row_words: np.ndarray) -> np.ndarray:
 
 def class_chances(network: list[np.ndarray], around: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Log-probability of the given class in each place, then all classes' chances and the layers before them."""
-    embedding, mix, mix_bias, out, out_bias = network
+    embedding, mix, mix_bias, out, out_bias = network[:5]
     seen = embedding.take(around.ravel(), axis=0).reshape(len(around), -1)
     hidden = np.tanh(seen @ mix + mix_bias)
     chances = hidden @ out
@@ -162,21 +165,44 @@ def class_chances(network: list[np.ndarray], around: np.ndarray, classes: np.nda
     return right - np.log(total), chances / total[:, None], hidden, seen
 
 
+def member_chances(network: list[np.ndarray], member_log: np.ndarray, hidden: np.ndarray, classes: np.ndarray,
+                   members: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Log-probability of the given member of each shared class, then all members' chances and the weighed hidden values."""
+    weighed = hidden * network[5].take(classes, axis=0)
+    chances = weighed @ network[6]
+    chances += member_log.take(classes, axis=0)
+    chances -= chances.max(axis=1, keepdims=True)
+    right = chances[np.arange(len(members)), members]
+    np.exp(chances, out=chances)
+    total = chances @ np.ones(chances.shape[1], chances.dtype)
+    return right - np.log(total), chances / total[:, None], weighed
+
+
 def number_chances(network: list[np.ndarray], member_log: np.ndarray, around: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Log-probability of the given number in each place."""
     classes, members = places_of(numbers)
-    logs = class_chances(network, around, classes)[0]
+    logs, _, hidden, _ = class_chances(network, around, classes)
     inside = np.flatnonzero(members >= 0)
-    logs[inside] += member_log[classes[inside] - OWN_CLASSES, members[inside]]
+    logs[inside] += member_chances(network, member_log, hidden[inside], classes[inside] - OWN_CLASSES, members[inside])[0]
     return logs
 
 
-def gradients(network: list[np.ndarray], around: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
-    """Slopes of the mean negative log-probability of the right classes."""
+def gradients(network: list[np.ndarray], member_log: np.ndarray, around: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
+    """Slopes of the mean negative log-probability of the right numbers."""
+    classes, members = places_of(numbers)
     _, wrong, hidden, seen = class_chances(network, around, classes)
     wrong[np.arange(len(classes)), classes] -= 1
     wrong /= len(classes)
-    inner = (wrong @ network[3].T) * (1 - hidden * hidden)
+    inside = np.flatnonzero(members >= 0)
+    within, part = classes[inside] - OWN_CLASSES, hidden[inside]
+    _, missed, weighed = member_chances(network, member_log, part, within, members[inside])
+    missed[np.arange(len(inside)), members[inside]] -= 1
+    missed /= len(classes)
+    lean = missed @ network[6].T
+    of_class = (np.arange(SHARED_CLASSES)[:, None] == within).astype(hidden.dtype)
+    inner = wrong @ network[3].T
+    inner[inside] += lean * network[5].take(within, axis=0)
+    inner *= 1 - hidden * hidden
     back = (inner @ network[1].T).reshape(-1, EMBEDDING)
     flat = around.ravel().astype(np.int16)
     order = np.argsort(flat, kind="stable")
@@ -184,13 +210,15 @@ def gradients(network: list[np.ndarray], around: np.ndarray, classes: np.ndarray
     starts = np.flatnonzero(np.diff(flat, prepend=-1))
     embedding = np.zeros_like(network[0])
     embedding[flat[starts]] = np.add.reduceat(back.take(order, axis=0), starts, axis=0)
-    return [embedding, seen.T @ inner, inner.sum(axis=0), hidden.T @ wrong, wrong.sum(axis=0)]
+    return [embedding, seen.T @ inner, inner.sum(axis=0), hidden.T @ wrong, wrong.sum(axis=0),
+            of_class @ (lean * part), weighed.T @ missed]
 
 
 class Trainer:
     """Adam steps on one copy of the network."""
 
-    def __init__(self, network: list[np.ndarray]):
+    def __init__(self, network: list[np.ndarray], member_log: np.ndarray):
+        self.member_log = member_log
         self.network = [layer.copy() for layer in network]
         self.mean = [np.zeros_like(layer) for layer in network]
         self.square = [np.zeros_like(layer) for layer in network]
@@ -199,7 +227,7 @@ class Trainer:
     def learn(self, around: np.ndarray, numbers: np.ndarray) -> None:
         self.steps += 1
         rate = LEARNING_RATE * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
-        slopes = gradients(self.network, around, places_of(numbers)[0])
+        slopes = gradients(self.network, self.member_log, around, numbers)
         for layer, slope, mean, square in zip(self.network, slopes, self.mean, self.square):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
@@ -210,7 +238,7 @@ def train_round(docs: DataFrame, known: KnownWords, network: list[np.ndarray]) -
     """Train a copy of the network on each partition and return their mean, weighted by the steps taken."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, trainer = WordReader(ALPHANUMERIC, LOWER_CASE), Trainer(network)
+        reader, trainer = WordReader(ALPHANUMERIC, LOWER_CASE), Trainer(network, known.member_log)
         for batch in batches:
             for block in reader.blocks(batch.column("text")):
                 numbers = known.look_up(block.codes)[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm.chat_trees import format_trees, formatted_digest, link_turns, read_turns
 from seriesflow.llm.masked_words import (
-    SHARED_NUMBERS, fit_network, gradients, new_network, number_chances, number_words, places_of, score_by_both_sides, score_documents)
+    SHARED_NUMBERS, fit_network, gradients, new_network, number_chances, number_words, score_by_both_sides, score_documents)
 from seriesflow.llm.packing import END_OF_DOCUMENT, SEQUENCE_TOKENS, cut_documents, pack_pieces, sequences
 from seriesflow.llm.toxicity import best_segments, score_toxicity
 from seriesflow.llm.word_arrays import scrambled
@@ -122,20 +122,35 @@ def test_rare_words_keep_their_own_counts(spark):
     assert vocabulary.uses.count() == 3000 and len(vocabulary.known.codes) == 1501
 
 
+def test_choice_between_like_words_depends_on_their_place(spark):
+    # Made-up texts: 300 words stand between p and q only, 300 equally frequent ones between s and t only.
+    pick = random.Random(4)
+    rows = []
+    for i in range(300):
+        order = pick.sample(range(300), 300)
+        rows.append((i, " ".join(f"p p a{k} q q s s b{k} t t" for k in order)))
+    vocabulary, network = fit_network(spark.createDataFrame(rows, "doc_id long, text string"))
+    asked = [f"{left} {left} {kind}{k} {right} {right}" for k in range(300) for left, right in ("pq", "st") for kind in "ab"]
+    found = {r["doc_id"]: r["log_likelihood"] for r in score_documents(
+        spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), vocabulary, network).collect()}
+    right = [(found[i] > found[i + 1], found[i + 3] > found[i + 2]) for i in range(0, 1200, 4)]
+    assert np.mean(right) > 0.95
+
+
 def test_gradients_match_differences():
     codes = scrambled(np.arange(1, 9001, dtype=np.uint64))
     known = number_words(codes, np.arange(9000.0, 0, -1), np.full(SHARED_NUMBERS, 1e5))
     network, member_log = [layer.astype(np.float64) for layer in new_network(known)], known.member_log.astype(np.float64)
     # Number 100 is member 0 of the shared class 36, number 5000 is member 77 of the shared class 8.
     around, numbers = np.array([[0, 3, 5, 3], [7, 0, 0, 2], [1, 1, 4, 9]]), np.array([4, 100, 5000])
-    slopes = gradients(network, around, places_of(numbers)[0])
+    slopes = gradients(network, member_log, around, numbers)
     every = number_chances(network, member_log, np.repeat(around[:1], 8192, axis=0), np.arange(8192))
     assert np.exp(every).sum() == pytest.approx(1)
 
     def loss():
         return -number_chances(network, member_log, around, numbers).mean()
 
-    for layer, slope, place in zip(network, slopes, [(3, 2), (5, 1), (4,), (3, 100), (4,)]):
+    for layer, slope, place in zip(network, slopes, [(3, 2), (5, 1), (4,), (3, 100), (4,), (36, 3), (3, 77)]):
         before = layer[place]
         layer[place] = before + 1e-5
         more = loss()
