@@ -2,10 +2,8 @@
 
 A chunk is a run of blanks with the characters up to the next blank. Where no
 piece of the model goes on past the start of a chunk, a text's ids are its
-chunks' ids in a row. So the texts are cut into blocks that know their chunks by
-number; the chunks of all blocks are brought together, each distinct one is
-segmented once, and its ids return to every block that holds it, to be put in
-place by position.
+chunks' ids in a row. So each task keeps a table of the chunks it has met: it
+segments new ones, and puts the ids of all chunks in place by position.
 """
 
 from __future__ import annotations
@@ -15,19 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm.inputs import hex_sha256, keyed_text, read_table, stored
+from seriesflow.llm.inputs import hex_sha256, keyed_text, read_table
 from seriesflow.llm.word_arrays import row_blocks, text_bytes
 
 MARK = "▁"
 BLOCK_BYTES = 1 << 24
-BLOCK_ROWS = "block long, doc_ids array<long>, sizes array<int>, places binary, chunks binary"
-CHUNK_ROWS = "block long, number int, chunk string"
-SEGMENT_ROWS = "block long, number int, ids binary"
+# Chunks that a task remembers from one block to the next; beyond that it starts a new table.
+KNOWN_CHUNKS = 500_000
 
 
 def load_model(content: bytes):
@@ -41,19 +36,6 @@ def load_model(content: bytes):
     return model
 
 
-def _packed(values: pa.Array) -> bytes:
-    """An array as compressed Arrow data that carries its own length."""
-    sink = pa.BufferOutputStream()
-    batch = pa.record_batch([values], names=["v"])
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpacked(data: bytes) -> pa.Array:
-    return pa.ipc.open_stream(data).read_all().column(0).combine_chunks()
-
-
 def _chunk_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Where chunks begin in the bytes of some texts, whose own starts are `edges`."""
     blank = data == 0x20
@@ -63,62 +45,26 @@ def _chunk_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def numbered_chunks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row for each block of texts: its documents, their numbers of chunks, all chunks by number, and the distinct chunks."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            for first, last in row_blocks(offsets, block_bytes):
-                part, bounds = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-                starts = _chunk_starts(part, bounds[:-1][bounds[:-1] < bounds[1:]])
-                texts = pa.LargeStringArray.from_buffers(
-                    len(starts), pa.py_buffer(np.append(starts, len(part)).astype(np.int64)), pa.py_buffer(part))
-                known = texts.dictionary_encode()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([block], pa.int64()), pa.array([batch.column("doc_id").slice(first, last - first).to_pylist()], pa.list_(pa.int64())),
-                    pa.array([np.diff(np.searchsorted(starts, bounds))], pa.list_(pa.int32())),
-                    pa.array([_packed(known.indices)], pa.binary()), pa.array([_packed(known.dictionary)], pa.binary())],
-                    names=["block", "doc_ids", "sizes", "places", "chunks"])
-                block += 1
-
-    # Every text that is not empty is encoded with a blank before it, and the mark itself as a blank.
-    marked = F.when(F.col("text") != "", F.concat(F.lit(" "), F.replace("text", F.lit(MARK), F.lit(" ")))).otherwise("")
-    return keyed_text(docs).withColumn("text", marked).mapInArrow(cut, BLOCK_ROWS)
+class ChunkTable:
+    """The ids of every chunk met so far."""
 
+    def __init__(self, content: bytes, most_known: int = KNOWN_CHUNKS):
+        self.model = load_model(content)
+        self.most_known = most_known
+        self.ids: dict[str, bytes] = {}
 
-def segmented_chunks(blocks: DataFrame, content: bytes) -> DataFrame:
-    """Ids of every block's distinct chunks. Equal chunks of all blocks meet in one task, one after another."""
+    def of(self, chunks: list[str]) -> pa.Array:
+        """For each chunk its ids, as little-endian 32-bit integers. Every chunk begins with a blank."""
+        if len(self.ids) > self.most_known:
+            self.ids = {}
+        new = [chunk for chunk in chunks if chunk not in self.ids]
+        # The model puts a blank before every text, so a chunk is given to it without its first one.
+        for chunk, found in zip(new, self.model.encode([chunk[1:] for chunk in new], num_threads=1)):
+            self.ids[chunk] = np.array(found or [self.model.piece_to_id(MARK)], "<i4").tobytes()
+        return pa.array([self.ids[chunk] for chunk in chunks], pa.large_binary())
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, packed in zip(batch.column("block").to_pylist(), batch.column("chunks").to_pylist()):
-                chunks = _unpacked(packed)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(chunks), block)), pa.array(np.arange(len(chunks), dtype=np.int32)),
-                                                  chunks.cast(pa.string())], names=["block", "number", "chunk"])
 
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(content)
-        ids = {" ": np.array([model.piece_to_id(MARK)], "<i4").tobytes()}
-        for batch in batches:
-            known = batch.column("chunk").dictionary_encode()
-            chunks = known.dictionary.to_pylist()
-            new = [chunk for chunk in chunks if chunk not in ids]
-            # The model puts a blank before every text, so a chunk is given to it without its first one.
-            for chunk, found in zip(new, model.encode([chunk[1:] for chunk in new], num_threads=1)):
-                ids[chunk] = np.array(found, "<i4").tobytes()
-            yield pa.RecordBatch.from_arrays([
-                batch.column("block"), batch.column("number"),
-                pa.array([ids[chunk] for chunk in chunks], pa.binary()).take(known.indices)], names=["block", "number", "ids"])
-            # The rows are in order, so only the last chunk can come again.
-            ids = {chunk: ids[chunk] for chunk in (" ", *chunks[-1:])}
-
-    return blocks.select("block", "chunks").mapInArrow(spread, CHUNK_ROWS).repartition("chunk").sortWithinPartitions(
-        "chunk").mapInArrow(segment, SEGMENT_ROWS)
-
-
-def encode_texts(docs: DataFrame, content: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_texts(docs: DataFrame, content: bytes, block_bytes: int = BLOCK_BYTES, most_known: int = KNOWN_CHUNKS) -> DataFrame:
     """doc_id and `ids`, the ids that the model (a file's `content`) gives the whole text, without begin or end ids.
 
     Null and empty texts have no ids. Each row is encoded, repeated ones and
@@ -127,20 +73,24 @@ def encode_texts(docs: DataFrame, content: bytes, block_bytes: int = BLOCK_BYTES
     """
     load_model(content)
 
-    def place(block: pa.Table, segments: pa.Table) -> pa.Table:
-        by_number = segments.take(pc.sort_indices(segments["number"]))["ids"].combine_chunks()
-        sizes = np.array(block["sizes"][0].as_py(), np.int64)
-        found = by_number.take(_unpacked(block["places"][0].as_py()))
-        _, ends, data = found.buffers()
-        chunk_ends = np.frombuffer(ends, np.int32)[:len(found) + 1] // 4 if len(found) else np.zeros(1, np.int32)
-        ids = np.frombuffer(data, "<i4", int(chunk_ends[-1])) if len(found) else np.zeros(0, np.int32)
-        bounds = chunk_ends[np.concatenate([[0], np.cumsum(sizes)])]
-        return pa.table({"doc_id": pa.array(block["doc_ids"][0].as_py(), pa.int64()),
-                         "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))})
-
-    blocks = stored(numbered_chunks(docs, block_bytes))
-    return blocks.select("block", "doc_ids", "sizes", "places").groupBy("block").cogroup(
-        segmented_chunks(blocks, content).groupBy("block")).applyInArrow(place, "doc_id long, ids array<int>")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = ChunkTable(content, most_known)
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("text"))
+            for first, last in row_blocks(offsets, block_bytes):
+                part, bounds = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+                starts = _chunk_starts(part, bounds[:-1][bounds[:-1] < bounds[1:]])
+                chunks = pa.LargeStringArray.from_buffers(
+                    len(starts), pa.py_buffer(np.append(starts, len(part))), pa.py_buffer(part)).dictionary_encode()
+                found = table.of(chunks.dictionary.to_pylist()).take(chunks.indices)
+                ends = np.frombuffer(found.buffers()[1], np.int64)[:len(found) + 1] // 4 if len(found) else np.zeros(1, np.int64)
+                ids = np.frombuffer(found.buffers()[2], "<i4", int(ends[-1])) if len(found) else np.zeros(0, np.int32)
+                rows = pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(starts, bounds)], pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), rows], names=["doc_id", "ids"])
+
+    # Every text that is not empty is encoded with a blank before it, and the mark itself as a blank.
+    marked = F.when(F.col("text") != "", F.concat(F.lit(" "), F.replace("text", F.lit(MARK), F.lit(" ")))).otherwise("")
+    return keyed_text(docs).withColumn("text", marked).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, content: bytes) -> DataFrame:

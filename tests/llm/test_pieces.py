@@ -21,8 +21,8 @@ def test_ids_and_texts_equal_the_whole_text(spark, docs, texts, content):
     spaced = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(SPACED)], "doc_id long, text string")
     rows = docs.select("doc_id", "text").union(spaced).repartition(3)
     whole = {**dict(enumerate(texts)), **{1000 + i: t for i, t in enumerate(SPACED)}}
-    for block_bytes in (2000, 1 << 24):
-        found = {r["doc_id"]: r for r in decode_ids(encode_texts(rows, content, block_bytes), content).collect()}
+    for limits in ((2000, 50), ()):
+        found = {r["doc_id"]: r for r in decode_ids(encode_texts(rows, content, *limits), content).collect()}
         assert len(found) == len(whole)
         for key, text in whole.items():
             ids = model.encode(text or "")
