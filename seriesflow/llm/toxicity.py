@@ -24,8 +24,8 @@ from seriesflow.llm.word_arrays import ALPHANUMERIC, LOWER_CASE, WordReader
 PRIOR_SHARE = 0.1
 # A word seen in five toxic documents and no clean one passes, one seen in four does not.
 MIN_Z = 3.1
-# Words a model may hold; the ones with the highest z are kept.
-MODEL_WORDS = 200_000
+# About as many labelled documents are learned from at most; of more, a sample by hash is taken.
+TAUGHT_DOCUMENTS = 200_000
 OTHER_WORD = -0.05
 CONSTANT = 0.1
 PREDICT_FROM = 0.7
@@ -80,6 +80,7 @@ class ToxicWords:
 
 
 def fit_words(labelled: DataFrame) -> ToxicWords:
+    """The leaning words of labelled documents; that these are few bounds the model."""
     counts = stored(word_counts(labelled))
     total = counts.agg(F.sum("toxic"), F.sum("clean"), F.sum("uses")).first()
     n_toxic, n_clean, n_uses = (float(x or 0) for x in total)
@@ -87,7 +88,7 @@ def fit_words(labelled: DataFrame) -> ToxicWords:
     toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(toxic / (n_toxic + mass - toxic)) - F.log(clean / (n_clean + mass - clean))
     leaning = counts.select("code", "uses", odds.alias("odds"), (odds / F.sqrt(1 / toxic + 1 / clean)).alias("z")).where(
-        F.col("z") >= MIN_Z).orderBy(F.desc("z"), "code").limit(MODEL_WORDS).collect()
+        F.col("z") >= MIN_Z).collect()
     codes = np.array([r["code"] for r in leaning], np.int64).view(np.uint64)
     return ToxicWords(codes, np.array([r["odds"] for r in leaning], float),
                       np.array([r["uses"] + 0.5 for r in leaning], float) / (n_uses + 1))
@@ -98,23 +99,26 @@ def best_segments(places: np.ndarray, scores: np.ndarray, other: float = OTHER_W
 
     Only words with a positive score are visited; those between two of them
     count `other` each. Each candidate keeps the running total before and after
-    it; a new one absorbs earlier ones as long as that raises its own score.
+    it, and the nearest earlier candidate with a smaller total before it. A new
+    one follows these links, and absorbs what it meets as long as that raises
+    its own score, so a text takes time in proportion to its length.
     """
-    found: list[tuple[float, float, int, int]] = []
+    found: list[tuple[float, float, int, int, int]] = []
     total, last = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist()):
         total += other * (place - last - 1)
         before, total, last, first = total, total + score, place, place
-        while True:
-            at = len(found) - 1
-            while at >= 0 and found[at][0] >= before:
-                at -= 1
-            if at < 0 or found[at][1] >= total:
-                break
-            before, first = found[at][0], found[at][2]
-            del found[at:]
-        found.append((before, total, first, place))
-    return [(after - before, first, end) for before, after, first, end in found]
+        at = len(found) - 1
+        while at >= 0:
+            start, end, begins, _, earlier = found[at]
+            if start < before:
+                if end >= total:
+                    break
+                before, first = start, begins
+                del found[at:]
+            at = earlier
+        found.append((before, total, first, place, at))
+    return [(after - before, first, end) for before, after, first, end, _ in found]
 
 
 def find_toxic_segments(docs: DataFrame, words: ToxicWords) -> DataFrame:
@@ -157,23 +161,33 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tup
     return float(weights[0]), max(float(weights[1]), 0.0)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+def taught_labels(labels: DataFrame, held_out: Column, most: int = TAUGHT_DOCUMENTS) -> DataFrame:
+    """doc_id and toxic of the labelled documents to learn from, about `most` of them or fewer."""
+    usable = labels.where(F.col("toxic").isin(0, 1) & ~held_out)
+    share = min(1.0, most / max(usable.count(), 1))
+    return usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, most: int = TAUGHT_DOCUMENTS) -> DataFrame:
     """doc_id, held_out, score, predicted and segments for every document.
 
     `labels` has doc_id and toxic (0 or 1, others are ignored). Rows for which
-    `held_out`, a condition on doc_id, is true teach nothing. Without any usable
-    label all scores are 0.5. Null and empty texts get the score of no evidence.
+    `held_out`, a condition on doc_id, is true teach nothing; of the others about
+    `most` do. Without any usable label all scores are 0.5. Null and empty texts
+    get the score of no evidence. Each row with a repeated doc_id gets a score.
     """
-    taught = labels.where(F.col("toxic").isin(0, 1) & ~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # So few rows that every task can hold them, which leaves the texts where they are.
+    taught = F.broadcast(stored(taught_labels(labels, held_out, most)))
     words = fit_words(keyed_text(docs).join(taught, "doc_id"))
     found = stored(find_toxic_segments(docs, words))
-    # Evidence to one decimal, and all strong evidence as one value, keeps this table small.
+    # For the curve, evidence to one decimal and all strong evidence as one value keep this table small.
     level = F.round(F.least("evidence", F.lit(50.0)), 1)
     rows = found.join(taught, "doc_id").groupBy(level.alias("level")).agg(
         F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
     levels, toxic, n = (np.array([r[name] for r in rows], float) for name in ("level", "toxic", "n"))
     base, slope = fit_curve(levels, toxic, n - toxic)
-    score = 1 / (1 + F.exp(-(base + slope * F.least("evidence", F.lit(50.0)))))
+    score = 1 / (1 + F.exp(-(base + slope * F.col("evidence"))))
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"),
                         (score >= PREDICT_FROM).cast("int").alias("predicted"), "segments")
 

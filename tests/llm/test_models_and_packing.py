@@ -81,6 +81,26 @@ def test_segments_are_maximal():
     assert joined == [(3.5, 0, 2)]
 
 
+def plain_segments(scores, start=0):
+    """The best segment of a list of scores, then those of what lies before and behind it."""
+    spans = [(sum(scores[a:b]), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    best, a, b = max(spans, default=(0, 0, 0))
+    if best <= 0:
+        return []
+    return plain_segments(scores[:a], start) + [(round(best, 6), start + a, start + b - 1)] + plain_segments(scores[b:], start + b)
+
+
+def test_toxic_segments_are_the_best_ones():
+    pick = random.Random(8)
+    for _ in range(60):
+        places = np.array(sorted(pick.sample(range(40), pick.randint(1, 25))))
+        scores = np.array([pick.uniform(0.1, 3) for _ in places])
+        whole = np.full(places[-1] + 1, -0.7)
+        whole[places] = scores
+        found = best_segments(places, scores, other=-0.7)
+        assert [(round(s, 6), a, b) for s, a, b in found] == plain_segments(whole.tolist())
+
+
 def test_toxicity_on_held_out_rows(spark, data_root, odd_docs, no_docs):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
