@@ -228,10 +228,13 @@ class Trainer:
         self.steps += 1
         rate = LEARNING_RATE * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
         slopes = gradients(self.network, self.member_log, around, numbers)
-        for layer, slope, mean, square in zip(self.network, slopes, self.mean, self.square):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            layer -= np.float32(rate) * mean / (np.sqrt(square) + np.float32(1e-6))
+        # Of the embeddings only those in use are moved.
+        parts = [np.flatnonzero(np.bincount(around.ravel())), *[slice(None)] * (len(slopes) - 1)]
+        for layer, slope, mean, square, part in zip(self.network, slopes, self.mean, self.square, parts):
+            slope = slope[part]
+            mean[part] += 0.1 * (slope - mean[part])
+            square[part] += 0.01 * (slope * slope - square[part])
+            layer[part] -= np.float32(rate) * mean[part] / (np.sqrt(square[part]) + np.float32(1e-6))
 
 
 def train_round(docs: DataFrame, known: KnownWords, network: list[np.ndarray]) -> list[np.ndarray]:
