@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesflow.llm.inputs import read_table
 from seriesflow.llm.run_length_index import RunLengthIndex
 from seriesflow.llm.shared_windows import (
-    SymbolBlock, chunk_count, covered_symbols, joined_hash, ordered_chunk, repeated_windows)
+    CHUNK_CHARS, FREQUENT, SymbolBlock, chunk_count, covered_symbols, joined_hash, ordered_chunk, repeated_windows)
 from seriesflow.llm.word_arrays import row_blocks, scrambled, text_bytes
 
 WINDOW_BYTES = 100
@@ -65,15 +65,18 @@ def earlier_bytes(text: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarr
         block = index.step_back(block[more], text[at].astype(np.int64))
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, with_bytes: bool = True) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, with_bytes: bool = True,
+                          chunk_chars: int = CHUNK_CHARS, often: int = FREQUENT) -> DataFrame:
     """Documents without the bytes of any window that also starts earlier.
 
     Earlier means a smaller doc_id, or an earlier byte of the same document;
     rows with one doc_id count in order of their text, null ids last. Returns
     doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and kept
-    (null without `with_bytes`). A null text is empty.
+    (null without `with_bytes`). A null text is empty. `chunk_chars` and `often`
+    bound what one task holds and do not change the result.
     """
-    dealt, repeats = repeated_windows(docs, lambda: byte_blocks, earlier_bytes, window, ANCHOR_BYTES, chunk_count(docs))
+    dealt, repeats = repeated_windows(docs, lambda: byte_blocks, earlier_bytes, window, ANCHOR_BYTES,
+                                      chunk_count(docs, chunk_chars), often)
 
     def remove(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
         _, text, table = ordered_chunk(table)

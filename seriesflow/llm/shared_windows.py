@@ -153,11 +153,12 @@ _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 
 
 def repeated_windows(docs: DataFrame, reader: Callable[[], Reader], search: Search, window: int, anchor: int,
-                     chunks: int) -> tuple[DataFrame, DataFrame]:
+                     chunks: int, often: int = FREQUENT) -> tuple[DataFrame, DataFrame]:
     """Documents with their chunk, and per chunk the runs of windows that also start earlier.
 
     A run covers the symbols from `starts` to `ends` (exclusive) of the row
-    `rows` in the chunk's own order.
+    `rows` in the chunk's own order. Windows of an anchor with `often` or more
+    segments are dealt out one by one.
     """
     shards = chunks * SHARDS_PER_CHUNK
     dealt = keyed_text(docs).withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
@@ -185,7 +186,7 @@ def repeated_windows(docs: DataFrame, reader: Callable[[], Reader], search: Sear
         for part in np.split(index, np.cumsum(sizes)[:-1]):
             shared = part[total[part] > 1]
             out["anchors"].append(flat[shared])
-            out["frequent"].append(total[shared] >= FREQUENT)
+            out["frequent"].append(total[shared] >= often)
         return _table(out, {"chunk": pa.int64(), "anchors": _LONGS, "frequent": pa.list_(pa.bool_())})
 
     def send(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
@@ -194,9 +195,10 @@ def repeated_windows(docs: DataFrame, reader: Callable[[], Reader], search: Sear
         wanted = shared["anchors"].combine_chunks().flatten().to_numpy().view(np.uint64)
         order = np.argsort(wanted)
         wanted, frequent = wanted[order], shared["frequent"].combine_chunks().flatten().to_numpy(zero_copy_only=False)[order]
-        parts = []
+        parts, known = [], np.zeros(0, np.uint64)
         for block in reader()(text):
-            parts.append(_segments(block, anchor_runs(block, window, anchor), wanted, frequent, window))
+            part, known = _segments(block, anchor_runs(block, window, anchor), wanted, frequent, known, window)
+            parts.append(part)
         return _packed_segments(parts, keys, key[0].as_py(), shards, window)
 
     def look_up(key: tuple, table: pa.Table) -> pa.Table:
@@ -208,24 +210,38 @@ def repeated_windows(docs: DataFrame, reader: Callable[[], Reader], search: Sear
     return dealt, segments.groupBy("shard").applyInArrow(look_up, REPEAT_ROWS)
 
 
-def _segments(block: SymbolBlock, runs: Runs, wanted: np.ndarray, frequent: np.ndarray, window: int) -> tuple:
-    """Segments of the wanted anchors in a block: symbols of each, its size, row, start and shard hash."""
+def _segments(block: SymbolBlock, runs: Runs, wanted: np.ndarray, frequent: np.ndarray, known: np.ndarray,
+              window: int) -> tuple[tuple, np.ndarray]:
+    """Segments of the wanted anchors in a block: symbols of each, its size, row, start and shard hash.
+
+    Windows of frequent anchors whose hash is in `known`, or that come again in the block, are not copied: they
+    are returned as runs (size, row, start) that repeat something. The second result is `known` with the new ones.
+    """
     at = np.minimum(np.searchsorted(wanted, runs.anchor), max(len(wanted) - 1, 0))
     kept = np.flatnonzero(wanted[at] == runs.anchor) if len(wanted) else np.zeros(0, np.int64)
     first, count, target, row = runs.first[kept], runs.count[kept], runs.anchor[kept], runs.row[kept]
     single = frequent[at[kept]] if len(kept) else np.zeros(0, dtype=bool)
+    again_size = again_row = again_first = np.zeros(0, np.int64)
     if single.any():
-        hashes = joined_hash(block.codes, window)
         each = np.repeat(np.flatnonzero(single), count[single])
         inner = np.arange(len(each)) - np.repeat(np.cumsum(count[single]) - count[single], count[single])
         alone = first[each] + inner
-        first, target = np.concatenate([first[~single], alone]), np.concatenate([target[~single], hashes[alone]])
-        row = np.concatenate([row[~single], row[each]])
-        count = np.concatenate([count[~single], np.ones(len(alone), np.int64)])
+        hashes = joined_hash(block.codes, window)[alone]
+        _, new = np.unique(hashes, return_index=True)
+        new = np.sort(new[~np.isin(hashes[new], known)])
+        known = np.concatenate([known, hashes[new]])
+        again = np.delete(np.arange(len(alone)), new)
+        edges = np.flatnonzero((np.diff(alone[again], prepend=-2) != 1) | (np.diff(row[each[again]], prepend=-1) != 0))
+        again_size = np.diff(np.append(edges, len(again))) + window - 1
+        again_row, again_first = row[each[again[edges]]], alone[again[edges]]
+        first, target = np.concatenate([first[~single], alone[new]]), np.concatenate([target[~single], hashes[new]])
+        row = np.concatenate([row[~single], row[each[new]]])
+        count = np.concatenate([count[~single], np.ones(len(new), np.int64)])
     size = count + window - 1
     ends = np.cumsum(size)
     place = np.arange(int(ends[-1]) if len(ends) else 0) - np.repeat(ends - size - first, size)
-    return block.symbols[place], size, block.first + row, first - block.row_starts[row], target
+    return (block.symbols[place], size, block.first + row, first - block.row_starts[row], target,
+            again_size, block.first + again_row, again_first - block.row_starts[again_row]), known
 
 
 def _packed_segments(parts: list[tuple], keys: np.ndarray, chunk: int, shards: int, window: int) -> pa.Table:
@@ -235,7 +251,7 @@ def _packed_segments(parts: list[tuple], keys: np.ndarray, chunk: int, shards: i
               "rows": _INTS, "starts": _INTS, "done": pa.bool_()}
     if not parts:
         return _table(out, schema)
-    symbols, size, row, start, target = (np.concatenate(x) for x in zip(*parts))
+    symbols, size, row, start, target, *again = (np.concatenate(x) for x in zip(*parts))
     ends = np.cumsum(size)
     weighted = scrambled(symbols.astype(np.uint64) + np.uint64(1)) * _place_weights(size)
     sums = np.add.reduceat(weighted, ends - size) if len(size) else np.zeros(0, np.uint64)
@@ -246,21 +262,18 @@ def _packed_segments(parts: list[tuple], keys: np.ndarray, chunk: int, shards: i
     later = np.sort(order[~new])
     kept = np.sort(order[new])
 
-    def add(shard: int, which: np.ndarray, done: bool) -> None:
-        out["shard"].append(shard)
-        out["chunk"].append(chunk)
-        picked = np.concatenate([symbols[ends[i] - size[i]:ends[i]] for i in which.tolist()]) if not done else symbols[:0]
-        out["symbols"].append(picked.tobytes())
-        out["sizes"].append(size[which])
-        out["keys"].append(keys[row[which]])
-        out["rows"].append(row[which])
-        out["starts"].append(start[which])
-        out["done"].append(done)
-
-    if len(later):
-        add(chunk % shards, later, True)
+    def add(shard: int, picked: bytes, size: np.ndarray, row: np.ndarray, start: np.ndarray, done: bool) -> None:
+        values = shard, chunk, picked, size, keys[row], row, start, done
+        for column, value in zip(out.values(), values):
+            column.append(value)
+
+    repeats = [np.concatenate([part[later], more]) for part, more in zip((size, row, start), again)]
+    if len(repeats[0]):
+        add(chunk % shards, b"", *repeats, True)
     for shard, part in _grouped((target[kept] % np.uint64(shards)).astype(np.int64)):
-        add(shard, kept[part], False)
+        part = kept[part]
+        picked = np.concatenate([symbols[ends[i] - size[i]:ends[i]] for i in part.tolist()])
+        add(shard, picked.tobytes(), size[part], row[part], start[part], False)
     return _table(out, schema)
 
 
@@ -332,7 +345,7 @@ def covered_symbols(repeats: pa.Table, rows: int) -> Callable[[int, int, np.ndar
     return mark
 
 
-def chunk_count(docs: DataFrame, text: str = "text") -> int:
-    """Chunks of about CHUNK_CHARS characters each."""
+def chunk_count(docs: DataFrame, chunk_chars: int = CHUNK_CHARS, text: str = "text") -> int:
+    """Chunks of about `chunk_chars` characters each."""
     chars = docs.agg(F.coalesce(F.sum(F.length(text).cast("long")), F.lit(0))).first()[0]
-    return 1 + int(chars) // CHUNK_CHARS
+    return 1 + int(chars) // chunk_chars

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.llm.inputs import read_table
-from seriesflow.llm.shared_windows import SymbolBlock, chunk_count, covered_symbols, ordered_chunk, repeated_windows
+from seriesflow.llm.shared_windows import (
+    CHUNK_CHARS, FREQUENT, SymbolBlock, chunk_count, covered_symbols, ordered_chunk, repeated_windows)
 from seriesflow.llm.word_arrays import UNBROKEN, WordReader, text_bytes
 from seriesflow.llm.word_index import WordIndex
 
@@ -53,15 +54,18 @@ def earlier_words(codes: np.ndarray, bounds: np.ndarray, window: int) -> np.ndar
         first, end = index.extend(index.block_starts[block], index.block_starts[block + 1], text[at])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, with_text: bool = True) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, with_text: bool = True,
+                             chunk_chars: int = CHUNK_CHARS, often: int = FREQUENT) -> DataFrame:
     """Documents without the words of any window that also starts earlier.
 
     Earlier means a smaller doc_id, or an earlier word of the same document;
     rows with one doc_id count in order of their text, null ids last. Returns
     doc_id, n_words, n_removed, kept_sha256 and kept: the remaining words with
     single spaces (null without `with_text`). Null texts have no words.
+    `chunk_chars` and `often` bound what one task holds and do not change the result.
     """
-    dealt, repeats = repeated_windows(docs, lambda: word_blocks, earlier_words, window, ANCHOR_WORDS, chunk_count(docs))
+    dealt, repeats = repeated_windows(docs, lambda: word_blocks, earlier_words, window, ANCHOR_WORDS,
+                                      chunk_count(docs, chunk_chars), often)
 
     def remove(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
         _, text, table = ordered_chunk(table)

@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+import pytest
+
 from seriesflow.llm.byte_repeats import remove_repeated_bytes
 from seriesflow.llm.word_repeats import remove_repeated_passages
 
@@ -21,9 +23,14 @@ def plain_removal(sequences, window):
     return marks
 
 
-def test_bytes_match_plain_search(docs, texts):
+# One chunk, and several chunks in which many passages count as frequent.
+LIMITS = [{}, {"chunk_chars": 20_000, "often": 3}]
+
+
+@pytest.mark.parametrize("limits", LIMITS)
+def test_bytes_match_plain_search(docs, texts, limits):
     encoded = [(t or "").encode() for t in texts]
-    found = {r["doc_id"]: r for r in remove_repeated_bytes(docs).collect()}
+    found = {r["doc_id"]: r for r in remove_repeated_bytes(docs, **limits).collect()}
     assert len(found) == len(texts)
     for i, (data, gone) in enumerate(zip(encoded, plain_removal(encoded, 100))):
         kept = bytes(b for b, g in zip(data, gone) if not g)
@@ -33,9 +40,10 @@ def test_bytes_match_plain_search(docs, texts):
         assert found[i]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
-def test_words_match_plain_search(docs, texts):
+@pytest.mark.parametrize("limits", LIMITS)
+def test_words_match_plain_search(docs, texts, limits):
     words = [tuple(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
-    found = {r["doc_id"]: r for r in remove_repeated_passages(docs).collect()}
+    found = {r["doc_id"]: r for r in remove_repeated_passages(docs, **limits).collect()}
     assert len(found) == len(texts)
     for i, (own, gone) in enumerate(zip(words, plain_removal(words, 20))):
         kept = " ".join(w for w, g in zip(own, gone) if not g)
