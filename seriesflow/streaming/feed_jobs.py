@@ -144,25 +144,30 @@ def _records(batch: DataFrame) -> DataFrame:
 
 def knn_stream_scoring(spark: SparkSession, data_dir: str, seconds: int = 5, k: int = 3,
                        run_dir: str | None = None) -> DataFrame:
-    """3-NN accuracy and class counts per arrival window, training rows fixed at start."""
+    """3-NN accuracy and class counts per arrival window, training rows fixed at start.
+
+    Bodies and records that cannot be read are set aside under ``<run_dir>/quarantine``.
+    """
     run_dir = _dirs(spark, "knn_stream", run_dir)
     out = f"{run_dir}/partials"
     train, _ = train_test(spark, data_dir)
     index = knn.NeighborIndex(train)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    def per_batch(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         recs = _records(batch).withColumn("batch_start", feed_src.feed_batch_start(seconds))
         packed = index.search(recs, k, query_key=["event_id", "received_at", "pos"])
         scored = packed.withColumn("prediction", knn.majority_vote(F.col("nb_labels")))
-        return scored.groupBy("batch_start").agg(
+        windows = scored.groupBy("batch_start").agg(
             F.count("*").alias("total"),
             F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
             F.count_if(F.col("label") == 1.0).alias("label_1"),
             F.count_if(F.col("prediction") == 1.0).alias("predicted_1"),
         )
+        return {"main": windows, "quarantine": feed_src.feed_rejects(batch)}
 
     try:
-        run_per_batch(_feed_source(spark, data_dir), per_batch, {"main": out}, f"{run_dir}/checkpoint")
+        run_per_batch(_feed_source(spark, data_dir), per_batch, {"main": out, "quarantine": f"{run_dir}/quarantine"},
+                      f"{run_dir}/checkpoint")
     finally:
         index.release()
     sums = read_batches(spark, out).groupBy("batch_start").agg(

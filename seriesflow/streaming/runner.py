@@ -10,14 +10,12 @@ rows never pass through the driver; only the function's small aggregates
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-log = logging.getLogger(__name__)
+from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], "DataFrame | dict[str, DataFrame] | None"]
 
@@ -31,7 +29,7 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_output_path(out_dir, batch_id))
 
 
-def run_per_batch(
+def start_per_batch(
     stream: DataFrame,
     fn: BatchFn,
     outputs: dict[str, str],
@@ -39,14 +37,14 @@ def run_per_batch(
     *,
     trigger: dict | None = None,
     query_name: str | None = None,
-) -> None:
-    """Run `fn` on each micro-batch until the available input is consumed.
+) -> StreamingQuery:
+    """Start running `fn` on each micro-batch and return the query, which the caller can await or stop.
 
     `fn(batch_df, batch_id)` returns a DataFrame (written to ``outputs['main']``)
-    or a dict of named DataFrames (each written to ``outputs[name]``).
-    With the default ``availableNow`` trigger the call returns once every
-    file present at start has been processed; restarting with the same
-    `checkpoint_dir` resumes after the last committed batch.
+    or a dict of named DataFrames (each written to ``outputs[name]``). The
+    default trigger looks for new input every 5 seconds until the query is
+    stopped; starting again with the same `checkpoint_dir` resumes after the
+    last committed batch.
     """
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
@@ -60,14 +58,15 @@ def run_per_batch(
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
-    if (trigger or {"availableNow": True}).get("availableNow"):
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
-    else:
-        log.info("stream %s started", query.id)
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def run_per_batch(stream: DataFrame, fn: BatchFn, outputs: dict[str, str], checkpoint_dir: str) -> None:
+    """As `start_per_batch`, but process the input that is there now and return when it is done."""
+    query = start_per_batch(stream, fn, outputs, checkpoint_dir, trigger={"availableNow": True})
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
