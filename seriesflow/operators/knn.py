@@ -1,146 +1,36 @@
-"""Exact and cell-partitioned k-nearest-neighbour search and classification.
+"""Exact and approximate k-nearest-neighbour search and classification.
 
 Spark has no neighbour join, so the distance work runs in an Arrow kernel
-(NumPy matrix products) while Spark decides where the rows go:
+(see knn_kernel) while Spark decides where the rows go:
 
 * **Broadcast plan** - when the training table is small enough (a read
   capped at ``max_broadcast_bytes`` worth of rows proves it), the training
   matrix is broadcast once and every query partition is scored in place
   with ``mapInArrow``. Queries are never shuffled.
-* **Blocked plan** - otherwise both sides are hashed into blocks of bounded
-  size. Each (query block, training block) pair meets in one ``cogroup``
-  task, which keeps the k best per query; a second, small shuffle merges the
-  per-block lists. No pair of rows is ever materialised as a Spark row and
-  no group grows with the data.
-
-Neighbours are ordered by (squared distance, neighbour id). Candidates are
-found with the fast ``|q|^2 + |t|^2 - 2 q.t`` form and then re-ranked with
-exactly computed distances, so ties and near-ties resolve the same way as a
-brute-force scan.
+* **Cells plan** - otherwise the training rows are stored in cells with
+  bounds (see cells), and a query travels only to cells that can hold one of
+  its neighbours.
+
+Neighbours are ordered by (squared distance, neighbour id) in both.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesflow.operators.cells import BLOCK_ROWS, CELL_ROWS, CellIndex
+from seriesflow.operators.knn_kernel import PACKED_FIELDS, matrix, numbers, packed_neighbors, top_k
+
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-DEFAULT_BLOCK_ROWS = 50_000
 _WIDTH_HINT = 96  # expected vector width, used only to turn the byte limit into a row limit
-_QUERY_CHUNK = 256
-_EXTRA_CANDIDATES = 8
-
-PACKED_FIELDS = [
-    T.StructField("nb_ids", T.ArrayType(T.LongType(), True)),
-    T.StructField("nb_dist2", T.ArrayType(T.DoubleType(), True)),
-    T.StructField("nb_labels", T.ArrayType(T.DoubleType(), True)),
-]
-
-
-# ---------------------------------------------------------------------------
-# NumPy kernel
-
-
-def _matrix(col: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    if isinstance(col, pa.ChunkedArray):
-        col = col.combine_chunks()
-    n = len(col)
-    if n == 0:
-        return np.zeros((0, width or 0))
-    values = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return values.reshape(n, -1)
-
-
-def top_k(
-    queries: np.ndarray,
-    train: np.ndarray,
-    train_ids: np.ndarray,
-    k: int,
-    query_groups: np.ndarray | None = None,
-    train_groups: np.ndarray | None = None,
-) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
-    """The k nearest training rows of every query row.
-
-    Returns, per query, arrays of training positions, neighbour ids and
-    exact squared distances, ordered by (distance, id). When group arrays
-    are given, a training row is never a neighbour of a query in its own
-    group. Fewer than k training rows (after exclusion) yields all of them.
-    """
-    nq, nt = queries.shape[0], train.shape[0]
-    positions: list[np.ndarray] = []
-    ids: list[np.ndarray] = []
-    dists: list[np.ndarray] = []
-    if nq == 0:
-        return positions, ids, dists
-    if nt == 0 or k <= 0:
-        empty_i = np.zeros(0, dtype=np.int64)
-        for _ in range(nq):
-            positions.append(empty_i)
-            ids.append(empty_i)
-            dists.append(np.zeros(0))
-        return positions, ids, dists
-    t_norm = np.einsum("ij,ij->i", train, train)
-    t_scale = float(t_norm.max()) if nt else 0.0
-    kk = min(k, nt)
-    m = min(nt, kk + _EXTRA_CANDIDATES)
-    for start in range(0, nq, _QUERY_CHUNK):
-        q = queries[start:start + _QUERY_CHUNK]
-        q_norm = np.einsum("ij,ij->i", q, q)
-        approx = q_norm[:, None] + t_norm[None, :] - 2.0 * (q @ train.T)
-        if query_groups is not None:
-            same = query_groups[start:start + _QUERY_CHUNK][:, None] == train_groups[None, :]
-            approx[same] = np.inf
-        tol = 1e-9 * (q_norm + t_scale + 1.0)
-        if m < nt:
-            cand = np.argpartition(approx, m - 1, axis=1)[:, :m]
-        else:
-            cand = np.broadcast_to(np.arange(nt), (q.shape[0], nt))
-        cand_approx = np.take_along_axis(approx, cand, axis=1)
-        cand_sorted = np.sort(cand_approx, axis=1)
-        kth = cand_sorted[:, kk - 1]
-        if m < nt:
-            boundary = cand_sorted[:, m - 1]
-            safe = (boundary > kth + 2 * tol) | np.isinf(kth)
-        else:
-            safe = np.ones(q.shape[0], dtype=bool)
-        for row in range(q.shape[0]):
-            if safe[row]:
-                c = cand[row]
-            else:
-                # Many near-ties: widen to every row within tolerance of the k-th.
-                c = np.nonzero(approx[row] <= kth[row] + 2 * tol[row])[0]
-            c = c[np.isfinite(approx[row, c])]
-            diff = train[c] - q[row]
-            exact = np.einsum("ij,ij->i", diff, diff)
-            order = np.lexsort((train_ids[c], exact))[:kk]
-            positions.append(c[order])
-            ids.append(train_ids[c[order]])
-            dists.append(exact[order])
-    return positions, ids, dists
-
-
-def _packed_arrays(positions, ids, dists, train_labels):
-    offsets = np.zeros(len(ids) + 1, dtype=np.int32)
-    if ids:
-        offsets[1:] = np.cumsum([len(a) for a in ids])
-    flat_ids = np.concatenate(ids) if ids else np.zeros(0, dtype=np.int64)
-    flat_d = np.concatenate(dists) if dists else np.zeros(0)
-    flat_pos = np.concatenate(positions) if positions else np.zeros(0, dtype=np.int64)
-    off = pa.array(offsets, type=pa.int32())
-    nb_ids = pa.ListArray.from_arrays(off, pa.array(flat_ids, type=pa.int64()))
-    nb_d = pa.ListArray.from_arrays(off, pa.array(flat_d, type=pa.float64()))
-    if train_labels is None:
-        labels = pa.array(np.full(len(flat_pos), np.nan), type=pa.float64())
-    else:
-        labels = pa.array(train_labels[flat_pos] if len(flat_pos) else np.zeros(0), type=pa.float64())
-    nb_labels = pa.ListArray.from_arrays(off, labels)
-    return nb_ids, nb_d, nb_labels
+# The approximate search aims a little above the 0.9 that its users count on.
+TARGET_RECALL = 0.95
+SAMPLED_QUERIES = 400
 
 
 # ---------------------------------------------------------------------------
@@ -151,51 +41,44 @@ def _size_estimate(n_rows: int, width: int) -> int:
     return n_rows * (width * 8 + 32)
 
 
+def _training_rows(train: DataFrame, features: str, train_id: str, train_label: str | None, group: str | None) -> DataFrame:
+    label = F.col(train_label) if train_label and train_label in train.columns else F.lit(None)
+    groups = [F.col(group).cast("long").alias("_tg")] if group else []
+    return train.select(F.col(train_id).cast("long").alias("_tid"), F.col(features).alias("_tf"),
+                        label.cast("double").alias("_tl"), *groups)
+
+
 class NeighborIndex:
     """A training table prepared once for repeated neighbour searches.
 
     The plan is chosen when the index is built: a read capped at the row
     limit implied by ``max_broadcast_bytes`` either returns the whole table,
-    which is then broadcast once (and reused by every later search, e.g.
-    every micro-batch of a stream), or proves the table too large, in which
-    case searches run the blocked plan against the training DataFrame.
+    which is then broadcast once, or proves the table too large, in which case
+    its rows are stored in cells. Either is reused by every later search, e.g.
+    every micro-batch of a stream.
     """
 
     def __init__(self, train: DataFrame, *, features: str = "features", train_id: str = "line_id",
                  train_label: str | None = "label", exclude_group: str | None = None,
-                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, block_rows: int = DEFAULT_BLOCK_ROWS,
-                 force_blocked: bool = False):
-        label_col = train_label if train_label and train_label in train.columns else None
-        cols = [F.col(train_id).cast("long").alias("_tid"), F.col(features).alias("_tf")]
-        cols.append(F.col(label_col).cast("double").alias("_tl") if label_col
-                    else F.lit(None).cast("double").alias("_tl"))
-        if exclude_group:
-            cols.append(F.col(exclude_group).alias("_tg"))
-        self.train = train.select(*cols)
+                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, cell_rows: int = CELL_ROWS,
+                 block_rows: int = BLOCK_ROWS):
         self.features = features
         self.exclude_group = exclude_group
-        self.block_rows = block_rows
-        self.payload = None
+        self.payload = self.cells = None
+        rows = _training_rows(train, features, train_id, train_label, exclude_group)
         # Read at most the broadcast limit plus one row: the size bound is
         # proven by the read itself, and a larger table is never collected.
-        max_rows = 0 if force_blocked else max_broadcast_bytes // _size_estimate(1, _WIDTH_HINT)
-        table = self.train.limit(max_rows + 1).toArrow() if max_rows > 0 else None
-        if table is not None and table.num_rows <= max_rows and (
-                table.num_rows == 0 or _size_estimate(table.num_rows, _matrix(table.column("_tf")[:1]).shape[1])
-                <= max_broadcast_bytes):
-            self.n_train = table.num_rows
-            if self.n_train == 0:
-                raise ValueError("the training table is empty; k-NN needs at least one training row")
-            t_ids = table.column("_tid").to_numpy(zero_copy_only=False).astype(np.int64)
-            t_mat = _matrix(table.column("_tf"))
-            self.width = t_mat.shape[1]
-            t_lab = table.column("_tl").to_numpy(zero_copy_only=False).astype(np.float64)
-            t_grp = table.column("_tg").to_pylist() if exclude_group else None
-            self.payload = train.sparkSession.sparkContext.broadcast((t_ids, t_mat, t_lab, t_grp))
+        max_rows = max_broadcast_bytes // _size_estimate(1, _WIDTH_HINT)
+        table = rows.limit(max_rows + 1).toArrow()
+        if not table.num_rows:
+            raise ValueError("the training table is empty; k-NN needs at least one training row")
+        if table.num_rows <= max_rows and _size_estimate(
+                table.num_rows, matrix(table.column("_tf")[:1]).shape[1]) <= max_broadcast_bytes:
+            self.payload = train.sparkSession.sparkContext.broadcast((
+                matrix(table["_tf"]), numbers(table["_tid"]), numbers(table["_tl"], float),
+                numbers(table["_tg"]) if exclude_group else None))
         else:
-            self.n_train = self.train.count()
-            if self.n_train == 0:
-                raise ValueError("the training table is empty; k-NN needs at least one training row")
+            self.cells = CellIndex(rows, rows.count(), cell_rows, block_rows)
 
     @property
     def broadcast(self) -> bool:
@@ -206,8 +89,7 @@ class NeighborIndex:
         if self.payload is not None:
             return _broadcast_plan(self.payload, queries, k, self.features, self.exclude_group, drop_features)
         keys = [query_key] if isinstance(query_key, str) else list(query_key)
-        return _blocked_plan(queries, self.train, self.n_train, k, keys, self.features, self.exclude_group,
-                             drop_features, self.block_rows)
+        return _cells_plan(self.cells, queries, k, keys, self.features, self.exclude_group, drop_features)
 
     def release(self) -> None:
         if self.payload is not None:
@@ -226,20 +108,20 @@ def knn_search(
     exclude_group: str | None = None,
     drop_features: bool = True,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    force_blocked: bool = False,
+    cell_rows: int = CELL_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Packed neighbour lists: the query columns plus nb_ids, nb_dist2, nb_labels.
 
     Each list holds the min(k, eligible training rows) nearest training rows
     ordered by (squared distance, id). ``query_key`` names columns that
     identify a query's content (repeated keys must carry equal features); it
-    is used only by the blocked plan. With ``exclude_group``, a query never
+    is used only by the cells plan. With ``exclude_group``, a query never
     gets a neighbour whose group value equals its own (used for folds).
     """
     index = NeighborIndex(train, features=features, train_id=train_id, train_label=train_label,
                           exclude_group=exclude_group, max_broadcast_bytes=max_broadcast_bytes,
-                          block_rows=block_rows, force_blocked=force_blocked)
+                          cell_rows=cell_rows, block_rows=block_rows)
     return index.search(queries, k, query_key=query_key, drop_features=drop_features)
 
 
@@ -253,84 +135,28 @@ def _broadcast_plan(payload, queries, k, features, exclude_group, drop_features)
     out_names = [f.name for f in schema.fields]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_, mat_, lab_, grp_ = payload.value
-        grp_arr = np.array(grp_, dtype=object) if grp_ is not None else None
+        rows, ids, labels, groups = payload.value
         for batch in batches:
-            q = _matrix(batch.column(features), mat_.shape[1])
-            qg = np.array(batch.column(exclude_group).to_pylist(), dtype=object) if grp_arr is not None else None
-            pos, nb, d2 = top_k(q, mat_, ids_, k, qg, grp_arr)
-            nb_ids, nb_d, nb_l = _packed_arrays(pos, nb, d2, lab_)
-            columns = {name: batch.column(name) for name in batch.schema.names}
-            columns.update({"nb_ids": nb_ids, "nb_dist2": nb_d, "nb_labels": nb_l})
+            own = numbers(batch.column(exclude_group)) if groups is not None else None
+            found = top_k(matrix(batch.column(features), rows.shape[1]), rows, ids, k, own, groups)
+            columns = dict(zip(batch.schema.names, batch.columns))
+            columns.update(zip([f.name for f in PACKED_FIELDS], packed_neighbors(*found, ids, labels)))
             yield pa.RecordBatch.from_arrays([columns[n] for n in out_names], names=out_names)
 
     return queries.mapInArrow(score, schema)
 
 
-def _blocked_plan(queries, train_small, n_train, k, keys, features, exclude_group, drop_features, block_rows):
-    # Distinct query contents keyed by the caller's key; repeated rows are
-    # scored once and joined back at the end.
-    key_struct = F.struct(*[F.col(c) for c in keys])
-    q_cols = [key_struct.alias("_qk"), F.col(features).alias("_qf")]
-    if exclude_group:
-        q_cols.append(F.col(exclude_group).alias("_qg"))
-    distinct_q = queries.select(*q_cols).dropDuplicates(["_qk"])
-    n_query = distinct_q.count()
-    qb = max(1, math.ceil(n_query / block_rows))
-    tb = max(1, math.ceil(n_train / block_rows))
-    q_blocks = distinct_q.select(
-        "*",
-        F.pmod(F.xxhash64("_qk"), F.lit(qb)).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("_tb"),
-    )
-    t_blocks = train_small.select(
-        "*",
-        F.pmod(F.xxhash64("_tid"), F.lit(tb)).cast("int").alias("_tb"),
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
-    )
-    key_type = distinct_q.schema["_qk"].dataType
-    block_schema = T.StructType([T.StructField("_qk", key_type)] + PACKED_FIELDS)
-
-    def per_block(left: pa.Table, right: pa.Table) -> pa.Table:
-        q = _matrix(left.column("_qf"))
-        t = _matrix(right.column("_tf"))
-        t_ids = right.column("_tid").to_numpy(zero_copy_only=False).astype(np.int64)
-        t_lab = right.column("_tl").to_numpy(zero_copy_only=False).astype(np.float64)
-        qg = tg = None
-        if exclude_group:
-            qg = np.array(left.column("_qg").to_pylist(), dtype=object)
-            tg = np.array(right.column("_tg").to_pylist(), dtype=object)
-        pos, nb, d2 = top_k(q, t, t_ids, k, qg, tg)
-        nb_ids, nb_d, nb_l = _packed_arrays(pos, nb, d2, t_lab)
-        return pa.Table.from_arrays([left.column("_qk").combine_chunks(), nb_ids, nb_d, nb_l],
-                                    schema=pa.schema([pa.field("_qk", left.schema.field("_qk").type)] + [
-                                        pa.field("nb_ids", pa.list_(pa.int64())),
-                                        pa.field("nb_dist2", pa.list_(pa.float64())),
-                                        pa.field("nb_labels", pa.list_(pa.float64()))]))
-
-    partial = (
-        q_blocks.groupBy("_qb", "_tb")
-        .cogroup(t_blocks.groupBy("_qb", "_tb"))
-        .applyInArrow(per_block, block_schema)
-    )
-    if tb > 1:
-        merged = partial.groupBy("_qk").agg(
-            F.flatten(F.collect_list(F.arrays_zip(
-                F.col("nb_dist2").alias("d"), F.col("nb_ids").alias("i"), F.col("nb_labels").alias("l")))).alias("_c")
-        )
-        best = F.slice(F.array_sort("_c"), 1, k)
-        merged = merged.select(
-            "_qk",
-            F.transform(best, lambda s: s["i"]).alias("nb_ids"),
-            F.transform(best, lambda s: s["d"]).alias("nb_dist2"),
-            F.transform(best, lambda s: s["l"]).alias("nb_labels"),
-        )
-    else:
-        merged = partial
-    keyed = queries.withColumn("_qk", key_struct)
-    if drop_features:
-        keyed = keyed.drop(features)
-    return keyed.join(merged, "_qk", "inner").drop("_qk")
+def _distinct_queries(queries: DataFrame, keys: list[str], features: str, group: str | None) -> DataFrame:
+    """Each query content once, so that repeated rows are searched once and joined back at the end."""
+    excluded = F.col(group).cast("long") if group else F.lit(None).cast("long")
+    return queries.select(F.struct(*keys).alias("_qk"), F.col(features).alias("_qf"), excluded.alias("_qg")).dropDuplicates(["_qk"])
+
+
+def _cells_plan(cells: CellIndex, queries: DataFrame, k: int, keys: list[str], features: str, group: str | None,
+                drop_features: bool) -> DataFrame:
+    found = cells.search(_distinct_queries(queries, keys, features, group), k)
+    keyed = queries.withColumn("_qk", F.struct(*keys))
+    return (keyed.drop(features) if drop_features else keyed).join(found, "_qk").drop("_qk")
 
 
 # ---------------------------------------------------------------------------
@@ -381,117 +207,25 @@ def knn_classify(test: DataFrame, train: DataFrame, k: int = 3, **options) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Cell-partitioned approximate search
+# Approximate search
 
 
-def knn_join_partitioned(
-    queries: DataFrame,
-    train: DataFrame,
-    k: int = 3,
-    *,
-    n_cells: int | None = None,
-    probes: int = 3,
-    seed: int = 17,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    query_id: str = "line_id",
-    train_id: str = "line_id",
-) -> DataFrame:
-    """Approximate k-NN that compares a query only with training rows in nearby cells.
-
-    Cells are the Voronoi regions of ``n_cells`` pivot rows (chosen by a
-    seeded hash, so repeatable). Each training row lives in its nearest cell;
-    each query searches its ``probes`` nearest cells. Cells larger than
-    ``block_rows`` are split into sub-blocks, so a crowded cell never lands
-    in one task. Queries whose probed cells hold fewer than k rows are
-    answered by the exact search instead. With one cell the result is exact.
-    Returned distances are always true distances.
-    """
-    from seriesflow.functions.parsing import unit_hash
+def knn_join_partitioned(queries: DataFrame, train: DataFrame, k: int = 3, *, recall: float = TARGET_RECALL,
+                         query_id: str = "line_id", train_id: str = "line_id", cell_rows: int = CELL_ROWS,
+                         block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """As `knn_join`, but each query is compared only with the rows in its nearest cells.
 
-    spark = queries.sparkSession
-    t = train.select(F.col(train_id).cast("long").alias("_tid"), F.col("features").alias("_tf"))
-    n_train = t.count()
-    if n_train == 0:
+    How many cells that takes for the wanted share of true neighbours is
+    measured on a sample of the queries. Every query gets min(k, training rows)
+    neighbours with true distances. With one cell the result is exact.
+    """
+    rows = _training_rows(train, "features", train_id, None, None)
+    n_train = rows.count()
+    if not n_train:
         raise ValueError("the training table is empty; k-NN needs at least one training row")
-    if n_cells is None:
-        n_cells = max(1, int(round(math.sqrt(n_train / 64.0))))
-    n_cells = min(n_cells, n_train)
-    probes = max(1, min(probes, n_cells))
-    pivots_tbl = (t.withColumn("_h", unit_hash(seed, F.col("_tid"))).orderBy("_h", "_tid")
-                  .limit(n_cells).select("_tf").toArrow())
-    pivots = _matrix(pivots_tbl.column("_tf"))
-    pv = spark.sparkContext.broadcast(pivots)
-
-    def nearest_cells(count: int):
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            p = pv.value
-            p_norm = np.einsum("ij,ij->i", p, p)
-            for batch in batches:
-                x = _matrix(batch.column("_f"), p.shape[1])
-                if x.shape[0] == 0:
-                    cells = np.zeros((0, count), dtype=np.int32)
-                else:
-                    d = p_norm[None, :] - 2.0 * (x @ p.T)
-                    cells = np.argsort(d, axis=1, kind="stable")[:, :count].astype(np.int32)
-                offsets = pa.array(np.arange(0, (x.shape[0] + 1) * count, count, dtype=np.int32))
-                arr = pa.ListArray.from_arrays(offsets, pa.array(cells.reshape(-1), type=pa.int32()))
-                cols = {n: batch.column(n) for n in batch.schema.names}
-                cols["_cells"] = arr
-                names = list(batch.schema.names) + ["_cells"]
-                yield pa.RecordBatch.from_arrays([cols[n] for n in names], names=names)
-        return assign
-
-    def with_cells(df: DataFrame, count: int) -> DataFrame:
-        schema = T.StructType(df.schema.fields + [T.StructField("_cells", T.ArrayType(T.IntegerType(), False))])
-        return df.mapInArrow(nearest_cells(count), schema)
-
-    t_cells = with_cells(t.withColumnRenamed("_tf", "_f"), 1).select(
-        "_tid", F.col("_f").alias("_tf"), F.col("_cells")[0].alias("_cell"))
-    sizes = {r["_cell"]: r["n"] for r in t_cells.groupBy("_cell").agg(F.count("*").alias("n")).collect()}
-    subs = {c: max(1, math.ceil(n / block_rows)) for c, n in sizes.items()}
-    sub_map = F.create_map(*[x for c, s in subs.items() for x in (F.lit(c), F.lit(s))])
-    size_map = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(n))])
-
-    q = queries.select(F.col(query_id).alias("_qk"), F.col("features").alias("_f")).dropDuplicates(["_qk"])
-    q_cells = with_cells(q, probes).select("_qk", F.col("_f").alias("_qf"), "_cells")
-    reach = F.aggregate(F.transform("_cells", lambda c: F.coalesce(size_map[c], F.lit(0))), F.lit(0),
-                        lambda a, b: a + b)
-    q_cells = q_cells.withColumn("_reach", reach)
-    kk = min(k, n_train)
-    covered = q_cells.filter(F.col("_reach") >= kk)
-    short = q_cells.filter(F.col("_reach") < kk)
-
-    q_blocks = covered.select("_qk", "_qf", F.explode("_cells").alias("_cell")).select(
-        "_qk", "_qf", "_cell",
-        F.explode(F.sequence(F.lit(0), F.coalesce(sub_map[F.col("_cell")], F.lit(1)) - 1).cast("array<int>")).alias("_sub"))
-    t_blocks = t_cells.select("_tid", "_tf", "_cell",
-                              F.pmod(F.xxhash64("_tid"), F.coalesce(sub_map[F.col("_cell")], F.lit(1))).cast("int").alias("_sub"),
-                              F.lit(None).cast("double").alias("_tl"))
-    key_type = q.schema["_qk"].dataType
-    block_schema = T.StructType([T.StructField("_qk", key_type)] + PACKED_FIELDS)
-
-    def per_block(left: pa.Table, right: pa.Table) -> pa.Table:
-        qm = _matrix(left.column("_qf"))
-        tm = _matrix(right.column("_tf"))
-        ids = right.column("_tid").to_numpy(zero_copy_only=False).astype(np.int64)
-        pos, nb, d2 = top_k(qm, tm, ids, k)
-        nb_ids, nb_d, nb_l = _packed_arrays(pos, nb, d2, None)
-        return pa.Table.from_arrays(
-            [left.column("_qk").combine_chunks(), nb_ids, nb_d, nb_l],
-            schema=pa.schema([pa.field("_qk", left.schema.field("_qk").type),
-                              pa.field("nb_ids", pa.list_(pa.int64())),
-                              pa.field("nb_dist2", pa.list_(pa.float64())),
-                              pa.field("nb_labels", pa.list_(pa.float64()))]))
-
-    partial = (q_blocks.groupBy("_cell", "_sub").cogroup(t_blocks.groupBy("_cell", "_sub"))
-               .applyInArrow(per_block, block_schema))
-    merged = partial.groupBy("_qk").agg(
-        F.flatten(F.collect_list(F.arrays_zip(F.col("nb_dist2").alias("d"), F.col("nb_ids").alias("i")))).alias("_c"))
-    best = F.slice(F.array_sort("_c"), 1, k)
-    approx = merged.select(F.col("_qk").alias(query_id), F.posexplode(best).alias("_pos", "_nb")).select(
-        query_id, F.col("_nb.i").alias("neighbor_id"), F.sqrt(F.col("_nb.d")).alias("distance"),
-        (F.col("_pos") + 1).cast("int").alias("rank"))
-    exact_short = knn_join(
-        short.select(F.col("_qk").alias(query_id), F.col("_qf").alias("features")),
-        train.select(F.col(train_id).alias("line_id"), "features"), k, query_id=query_id)
-    return approx.unionByName(exact_short)
+    cells = CellIndex(rows, n_train, cell_rows, block_rows)
+    asked = _distinct_queries(queries, [query_id], "features", None)
+    share = min(1.0, SAMPLED_QUERIES / max(asked.count(), 1))
+    sample = asked.where(F.pmod(F.xxhash64("_qk", F.lit(5)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    found = cells.search(asked, k, only=cells.cells_for_recall(sample, k, recall))
+    return explode_neighbors(found.select(F.col(f"_qk.{query_id}").alias(query_id), "nb_ids", "nb_dist2", "nb_labels"), [query_id])

@@ -191,10 +191,9 @@ def knn_join(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return knn.knn_join(test.select("line_id", "features"), train, k)
 
 
-def knn_join_partitioned(spark: SparkSession, data_dir: str, k: int = 3, n_cells: int | None = None,
-                         probes: int = 3) -> DataFrame:
+def knn_join_partitioned(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     train, test = train_test(spark, data_dir)
-    return knn.knn_join_partitioned(test.select("line_id", "features"), train, k, n_cells=n_cells, probes=probes)
+    return knn.knn_join_partitioned(test.select("line_id", "features"), train, k)
 
 
 def knn_classify(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

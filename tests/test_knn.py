@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from seriesflow.operators import knn
+from seriesflow.operators.cells import CellIndex
 
 
 def brute(q, t, t_ids, k):
@@ -32,10 +33,10 @@ def frames(spark, n_train=60, n_query=25, width=5, seed=3, dup=True):
     return train, queries, q, t, t_ids, labels
 
 
-@pytest.mark.parametrize("blocked", [False, True])
-def test_exact_neighbours_match_brute_force(spark, blocked):
+@pytest.mark.parametrize("cells", [False, True])
+def test_exact_neighbours_match_brute_force(spark, cells):
     train, queries, q, t, t_ids, _ = frames(spark)
-    opts = dict(force_blocked=True, block_rows=17) if blocked else {}
+    opts = dict(max_broadcast_bytes=0, cell_rows=9, block_rows=5) if cells else {}
     got = knn.knn_join(queries, train, 4, **opts).collect()
     want = brute(q, t, t_ids, 4)
     by_q = {}
@@ -65,43 +66,49 @@ def test_empty_training_table_fails(spark):
         knn.knn_join(queries, train, 3).collect()
 
 
-def test_exclusion_groups(spark):
-    train, queries, q, t, t_ids, labels = frames(spark, dup=False)
+@pytest.mark.parametrize("cells", [False, True])
+def test_exclusion_groups(spark, cells):
+    train, _, _, t, t_ids, _ = frames(spark, dup=False)
     grouped = train.selectExpr("*", "cast(line_id % 3 as int) as fold")
-    packed = knn.knn_search(grouped, grouped, 3, exclude_group="fold").collect()
+    opts = dict(max_broadcast_bytes=0, cell_rows=9) if cells else {}
+    packed = knn.knn_search(grouped, grouped, 3, exclude_group="fold", **opts).collect()
+    assert len(packed) == len(t)
     for r in packed:
-        folds = {i % 3 for i in r["nb_ids"]}
-        assert r["fold"] not in folds
-        assert len(r["nb_ids"]) == 3
+        others = t_ids % 3 != r["fold"]
+        assert r["nb_ids"] == [i for i, _ in brute(t[t_ids == r["line_id"]], t[others], t_ids[others], 3)[0]]
 
 
-@pytest.mark.parametrize("blocked", [False, True])
-def test_duplicate_query_rows_are_each_answered(spark, blocked):
+def test_few_queries_search_few_cells(spark):
+    # Made-up rows around eight far points: only the cells around a query's own point can hold its neighbours.
+    rng = np.random.default_rng(1)
+    points = np.repeat(rng.normal(size=(8, 12)) * 100, 50, axis=0) + rng.normal(size=(400, 12))
+    rows = spark.createDataFrame([(i, float(i % 2), v.tolist()) for i, v in enumerate(points)],
+                                 "_tid bigint, _tl double, _tf array<double>")
+    index = CellIndex(rows, 400, cell_rows=50)
+    boxes = index.boxes
+    at = boxes.coordinates(points)
+    near = boxes.distances(at) <= 10
+    assert near[np.arange(400), boxes.cell_of(at)].all() and near.sum(axis=1).mean() < 2
+
+
+@pytest.mark.parametrize("cells", [False, True])
+def test_duplicate_query_rows_are_each_answered(spark, cells):
     train, queries, *_ = frames(spark)
     doubled = queries.unionByName(queries)
-    opts = dict(force_blocked=True, block_rows=20) if blocked else {}
+    opts = dict(max_broadcast_bytes=0, cell_rows=9, block_rows=5) if cells else {}
     packed = knn.knn_search(doubled, train, 2, **opts)
     assert packed.count() == 2 * queries.count()
 
 
-def test_partitioned_search_single_cell_is_exact_and_recall(spark):
-    train, queries, q, t, t_ids, _ = frames(spark, n_train=400, n_query=50, width=6, dup=False)
+def test_approximate_search(spark):
+    train, queries, q, t, t_ids, _ = frames(spark, n_train=900, n_query=200, width=6, dup=False)
     exact = {(r["line_id"], r["neighbor_id"]) for r in knn.knn_join(queries, train, 3).collect()}
-    one = knn.knn_join_partitioned(queries, train, 3, n_cells=1).collect()
-    assert {(r["line_id"], r["neighbor_id"]) for r in one} == exact
-    approx = knn.knn_join_partitioned(queries, train, 3, n_cells=8, probes=3).collect()
-    assert len(approx) == 150
-    hits = len({(r["line_id"], r["neighbor_id"]) for r in approx} & exact)
-    assert hits / len(exact) >= 0.8
+    # One cell is exact.
+    assert {(r["line_id"], r["neighbor_id"]) for r in knn.knn_join_partitioned(queries, train, 3).collect()} == exact
     by_id = dict(zip(t_ids.tolist(), t))
-    for r in approx:
-        true = float(np.sqrt(((q[r["line_id"]] - by_id[r["neighbor_id"]]) ** 2).sum()))
-        assert abs(true - r["distance"]) < 1e-9
-
-
-def test_partitioned_search_with_split_cells(spark):
-    train, queries, q, t, t_ids, _ = frames(spark, n_train=400, n_query=50, width=6, dup=False)
-    exact = {(r["line_id"], r["neighbor_id"]) for r in knn.knn_join(queries, train, 3).collect()}
-    got = knn.knn_join_partitioned(queries, train, 3, n_cells=4, probes=4, block_rows=30).collect()
-    # Probing every cell, with crowded cells split into sub-blocks, is exact.
-    assert {(r["line_id"], r["neighbor_id"]) for r in got} == exact
+    for cell_rows in (10, 60, 300):
+        found = knn.knn_join_partitioned(queries, train, 3, cell_rows=cell_rows, block_rows=40).collect()
+        assert len(found) == 600
+        assert len({(r["line_id"], r["neighbor_id"]) for r in found} & exact) >= 0.9 * len(exact)
+        for r in found:
+            assert abs(np.linalg.norm(q[r["line_id"]] - by_id[r["neighbor_id"]]) - r["distance"]) < 1e-9
