@@ -16,7 +16,8 @@ from seriesflow.operators import features as feat
 from seriesflow.operators import knn
 from seriesflow.operators import metrics
 from seriesflow.operators import models as ml
-from seriesflow.plans.series_jobs import scan_libsvm_points, train_test
+from seriesflow.operators.knn_model import KNNClassifier, KNNModel
+from seriesflow.plans.series_jobs import scan_libsvm_points, train_test, weighted_f1_by
 from seriesflow.session import new_run_dir, stable_dir
 from seriesflow.sources import series as src
 
@@ -310,3 +311,49 @@ def forest_chain_fit_save(spark: SparkSession, data_dir: str, model_dir: str | N
     err = scored.agg(F.avg((F.col("label").cast("string") != F.col("predicted_label")).cast("double"))).first()[0]
     log.info("forest chain test error: %s", err)
     return scored
+
+
+# ---------------------------------------------------------------------------
+# Selection of a projected neighbour model
+
+
+def select_projected_knn(train: DataFrame, widths: list[int], ks: list[int], folds: int = 5, seed: int = 7) -> list[tuple]:
+    """(pca_k, k, mean_f1) for every pair of the grid, by cross-validation of the whole chain.
+
+    For each fold one projection is fitted on the other folds, at the greatest
+    width; one search at the greatest k serves every k of a width.
+    """
+    rows = train.withColumn("fold", feat.fold_of("line_id", folds, seed)).checkpoint()
+    scored = None
+    for fold in range(folds):
+        own, others = rows.filter(F.col("fold") == fold), rows.filter(F.col("fold") != fold)
+        if own.isEmpty() or others.isEmpty():
+            continue
+        widest = KNNClassifier(pcaK=max(widths), k=max(ks)).fit(others)
+        for width in widths:
+            lists = widest.narrowed(width).neighbors(own, max(ks))
+            votes = F.explode(F.array(*[F.struct(F.lit(width).alias("pca_k"), F.lit(k).alias("k"),
+                                                 knn.majority_vote(F.col("nb_labels"), k).alias("prediction")) for k in ks]))
+            part = lists.select("fold", "label", votes.alias("v")).select("fold", "label", "v.*")
+            scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        return [(width, k, None) for width in widths for k in ks]
+    means = weighted_f1_by(scored, ["pca_k", "k", "fold"]).groupBy("pca_k", "k").agg(F.avg("f1").alias("mean_f1"))
+    return sorted(tuple(r) for r in means.collect())
+
+
+def pca_knn_model_selection(spark: SparkSession, data_dir: str, widths=(1, 2, 8), ks=(1, 3, 5), model_dir: str | None = None) -> DataFrame:
+    """Cross-validated F1 of every projection width and k; the best chain is refitted, stored, reloaded and evaluated.
+
+    Equal figures (to 9 decimals) go to the smaller width, then the smaller k.
+    """
+    train, test = train_test(spark, data_dir)
+    grid = select_projected_knn(train, list(widths), list(ks))
+    best = min(grid, key=lambda row: (-round(row[2] or 0.0, 9), row[0], row[1]))
+    model = KNNClassifier(pcaK=best[0], k=best[1]).fit(train)
+    path = model_dir or stable_dir(spark, "models", "pca_knn", _slug(data_dir))
+    model.write().overwrite().save(path)
+    figures = [metrics.accuracy(m.transform(rows)).first()["accuracy"] for m, rows in ((model, train), (KNNModel.load(path), test))]
+    return spark.createDataFrame(
+        [(*row, row is best, *(figures if row is best else (None, None))) for row in grid],
+        "pca_k int, k int, mean_f1 double, best boolean, train_accuracy double, test_accuracy double")

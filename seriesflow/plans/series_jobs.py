@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from seriesflow.operators import features as feat
 from seriesflow.operators import knn
 from seriesflow.operators import metrics
+from seriesflow.operators.knn_model import KNNClassifier
 from seriesflow.session import new_run_dir, table_path
 from seriesflow.sources import series as src
 from seriesflow.sources.text_formats import libsvm_rejects, scan_libsvm
@@ -203,8 +204,6 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the fitted 3-NN model to every test row."""
-    from seriesflow.operators.knn_model import KNNClassifier
-
     train, test = train_test(spark, data_dir)
     model = KNNClassifier(k=3).fit(train)
     return model.transform(test).select("line_id", "label", "prediction")
@@ -245,11 +244,9 @@ def generalization_report(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 
 
 def pca_knn_chain(spark: SparkSession, data_dir: str, pca_k: int = 1, k: int = 3) -> DataFrame:
+    """Projection and classifier fitted as one estimator, applied to the test rows."""
     train, test = train_test(spark, data_dir)
-    comps = feat.fit_components(train, pca_k)
-    p_train = feat.project(train, comps).select("line_id", "label", F.col("pca").alias("features"))
-    p_test = feat.project(test, comps).select("line_id", "label", F.col("pca").alias("features"))
-    return knn.knn_classify(p_test, p_train, k)
+    return KNNClassifier(pcaK=pca_k, k=k).fit(train).transform(test).select("line_id", "label", "prediction")
 
 
 def _cv_predictions(train: DataFrame, ks: list[int], folds: int, seed: int) -> DataFrame:
@@ -266,7 +263,7 @@ def _cv_predictions(train: DataFrame, ks: list[int], folds: int, seed: int) -> D
         "line_id", "label", "fold", "v.k", "v.prediction")
 
 
-def _weighted_f1_by(scored: DataFrame, keys: list[str]) -> DataFrame:
+def weighted_f1_by(scored: DataFrame, keys: list[str]) -> DataFrame:
     """Support-weighted F1 per group of `keys` from one confusion aggregate."""
     counts = scored.groupBy(*keys, "label", "prediction").agg(F.count("*").alias("n"))
     return metrics.per_class_from_confusion(counts, tuple(keys)).groupBy(*keys).agg(
@@ -276,7 +273,7 @@ def _weighted_f1_by(scored: DataFrame, keys: list[str]) -> DataFrame:
 def cross_validate_knn(spark: SparkSession, data_dir: str, k: int = 3, folds: int = 5, seed: int = 7) -> DataFrame:
     train, _ = train_test(spark, data_dir)
     preds = _cv_predictions(train, [k], folds, seed)
-    per_fold = _weighted_f1_by(preds, ["fold"]).select(F.col("fold").cast("int"), F.lit("weighted_f1").alias("metric"),
+    per_fold = weighted_f1_by(preds, ["fold"]).select(F.col("fold").cast("int"), F.lit("weighted_f1").alias("metric"),
                                                        F.col("f1").alias("value"))
     mean = per_fold.agg(F.avg("value").alias("value")).select(
         F.lit(None).cast("int").alias("fold"), F.lit("weighted_f1").alias("metric"), "value")
@@ -290,7 +287,7 @@ def grid_search_knn(spark: SparkSession, data_dir: str, grid=(3,), folds: int =
     ks = list(grid)
     train, test = train_test(spark, data_dir)
     preds = _cv_predictions(train, ks, folds, seed)
-    fold_f1 = _weighted_f1_by(preds, ["k", "fold"])
+    fold_f1 = weighted_f1_by(preds, ["k", "fold"])
     # One row per k, kept because both the choice and the report read it.
     means = fold_f1.groupBy("k").agg(F.avg("f1").alias("mean_f1")).checkpoint()
     order = F.create_map(*[x for i, k in enumerate(ks) for x in (F.lit(k), F.lit(i))])
@@ -318,7 +315,7 @@ def knn_model_selection(spark: SparkSession, data_dir: str, k: int = 3, folds: i
     test = rows.filter(F.col("folder") == src.TEST).drop("folder")
     index = feat.LabelIndex.fit(train)
     log.info("label index fitted on training rows: %s", index.labels)
-    cv = _weighted_f1_by(_cv_predictions(train, [k], folds, seed), ["fold"]).agg(F.avg("f1").alias("cv_f1"))
+    cv = weighted_f1_by(_cv_predictions(train, [k], folds, seed), ["fold"]).agg(F.avg("f1").alias("cv_f1"))
     train_acc = metrics.accuracy(knn.knn_classify(train, train, k)).select(F.col("accuracy").alias("train_accuracy"))
     test_scored = knn.knn_classify(test, train, k)
     test_stats = test_scored.agg(
