@@ -152,7 +152,7 @@ def surroundings(inputs: np.ndarray, row_words: np.ndarray) -> np.ndarray:
 
 
 def class_chances(network: list[np.ndarray], around: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log-probability of the given class in each place, then all classes' chances and the layers before them."""
+    """Log-probability of the given class in each place, then all classes' shares with their sum and the layers before them."""
     embedding, mix, mix_bias, out, out_bias = network[:5]
     seen = embedding.take(around.ravel(), axis=0).reshape(len(around), -1)
     hidden = np.tanh(seen @ mix + mix_bias)
@@ -162,12 +162,12 @@ def class_chances(network: list[np.ndarray], around: np.ndarray, classes: np.nda
     right = chances[np.arange(len(classes)), classes]
     np.exp(chances, out=chances)
     total = chances @ np.ones(chances.shape[1], chances.dtype)
-    return right - np.log(total), chances / total[:, None], hidden, seen
+    return right - np.log(total), chances, total, hidden, seen
 
 
 def member_chances(network: list[np.ndarray], member_log: np.ndarray, hidden: np.ndarray, classes: np.ndarray,
                    members: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log-probability of the given member of each shared class, then all members' chances and the weighed hidden values."""
+    """Log-probability of the given member of each shared class, then all members' shares, their sum and the weighed hidden values."""
     weighed = hidden * network[5].take(classes, axis=0)
     chances = weighed @ network[6]
     chances += member_log.take(classes, axis=0)
@@ -175,13 +175,13 @@ def member_chances(network: list[np.ndarray], member_log: np.ndarray, hidden: np
     right = chances[np.arange(len(members)), members]
     np.exp(chances, out=chances)
     total = chances @ np.ones(chances.shape[1], chances.dtype)
-    return right - np.log(total), chances / total[:, None], weighed
+    return right - np.log(total), chances, total, weighed
 
 
 def number_chances(network: list[np.ndarray], member_log: np.ndarray, around: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Log-probability of the given number in each place."""
     classes, members = places_of(numbers)
-    logs, _, hidden, _ = class_chances(network, around, classes)
+    logs, _, _, hidden, _ = class_chances(network, around, classes)
     inside = np.flatnonzero(members >= 0)
     logs[inside] += member_chances(network, member_log, hidden[inside], classes[inside] - OWN_CLASSES, members[inside])[0]
     return logs
@@ -190,12 +190,14 @@ def number_chances(network: list[np.ndarray], member_log: np.ndarray, around: np
 def gradients(network: list[np.ndarray], member_log: np.ndarray, around: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
     """Slopes of the mean negative log-probability of the right numbers."""
     classes, members = places_of(numbers)
-    _, wrong, hidden, seen = class_chances(network, around, classes)
+    _, wrong, total, hidden, seen = class_chances(network, around, classes)
+    wrong /= total[:, None]
     wrong[np.arange(len(classes)), classes] -= 1
     wrong /= len(classes)
     inside = np.flatnonzero(members >= 0)
     within, part = classes[inside] - OWN_CLASSES, hidden[inside]
-    _, missed, weighed = member_chances(network, member_log, part, within, members[inside])
+    _, missed, total, weighed = member_chances(network, member_log, part, within, members[inside])
+    missed /= total[:, None]
     missed[np.arange(len(inside)), members[inside]] -= 1
     missed /= len(classes)
     lean = missed @ network[6].T
