@@ -35,13 +35,25 @@ def test_feed_of_many_files_equals_one_file(spark, sf001, scratch):
     assert one.count() == many.count() and one.exceptAll(many).count() == 0
 
 
-def test_blank_last_lines_are_kept(spark):
+def test_lines_keep_their_numbers_when_files_are_split(spark, scratch):
     # Made-up file contents and how many lines each has.
-    texts = [("a\n\n", 2), ("a\n", 1), ("a", 1), ("a\n\r", 2), ("\n", 1), ("", 0)]
-    files = spark.createDataFrame([(f"in/{i}", None, text) for i, (text, _) in enumerate(texts)],
-                                  "file_path string, file_mtime timestamp, text string")
-    found = {r["file_name"]: r["count"] for r in file_jobs.file_lines(files).groupBy("file_name").count().collect()}
-    assert [found.get(f"in/{i}", 0) for i in range(len(texts))] == [n for _, n in texts]
+    texts = [("a\n\n", 2), ("a\n", 1), ("a", 1), ("a\n\r", 2), ("\n", 1), ("", 0),
+             ("".join(f"{'x' * (i % 7)} {i}\n" for i in range(1, 3001)), 3000)]
+    for i, (text, _) in enumerate(texts):
+        os.makedirs(os.path.join(scratch, "in"), exist_ok=True)
+        with open(os.path.join(scratch, "in", f"{i} +%é.txt"), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        positioned = file_jobs.positioned_lines(spark, [os.path.join(scratch, "in")]).persist()
+        rows = file_jobs.numbered_lines(positioned).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    assert positioned.select("split").distinct().count() > 10
+    for i, (text, n) in enumerate(texts):
+        found = sorted((r["line_no"], r["value"]) for r in rows if r["file_name"] == f"in/{i} +%é.txt")
+        assert found == list(enumerate(text.split("\n")[:n], start=1))
 
 
 def test_only_a_missing_state_counts_as_none(spark, scratch):
