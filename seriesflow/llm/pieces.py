@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,11 @@ from seriesflow.llm.inputs import hex_sha256, keyed_text, read_table
 from seriesflow.llm.word_arrays import row_blocks, text_bytes
 
 MARK = "▁"
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 # Chunks that a task remembers from one block to the next; beyond that it starts a new table.
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 200_000
+# Texts decoded before they are passed on.
+DECODED_ROWS = 500
 
 
 def load_model(content: bytes):
@@ -99,8 +102,12 @@ def decode_ids(encoded: DataFrame, content: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(content)
         for batch in batches:
-            texts = [model.decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                ids = part.column("ids").flatten().to_numpy()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(part.column("ids")), 0)).tolist()
+                texts = [model.decode(ids[a:b].tolist()) if a < b else "" for a, b in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
