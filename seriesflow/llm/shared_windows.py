@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from seriesflow.llm.inputs import keyed_text
 from seriesflow.llm.word_arrays import scrambled
 
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 10_000_000
 SHARDS_PER_CHUNK = 4
 # Segments of one anchor in the whole corpus from which its windows are dealt out one by one.
 FREQUENT = 4096
