@@ -17,7 +17,7 @@ from seriesflow.operators import knn
 from seriesflow.operators import metrics
 from seriesflow.operators import models as ml
 from seriesflow.operators.knn_model import KNNClassifier, KNNModel
-from seriesflow.plans.series_jobs import scan_libsvm_points, train_test, weighted_f1_by
+from seriesflow.plans.series_jobs import scan_libsvm_points, sparse_lines, train_test, weighted_f1_by
 from seriesflow.session import new_run_dir, stable_dir
 from seriesflow.sources import series as src
 
@@ -73,7 +73,10 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sparse_split(spark: SparkSession, data_dir: str, seed: int = 1234):
-    parts = feat.split_parts(scan_libsvm_points(spark, data_dir), (0.6, 0.4), seed)
+    # Kept, since fitting reads the points many times.
+    points = scan_libsvm_points(spark, data_dir).checkpoint()
+    log.info("LIBSVM lines rejected: %s", sparse_lines(spark, data_dir).count() - points.count())
+    parts = feat.split_parts(points, (0.6, 0.4), seed)
     return parts.filter("part = 0").drop("part"), parts.filter("part = 1").drop("part")
 
 
@@ -105,17 +108,18 @@ def mlp_series_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.predict(model, test).select("line_id", "label", "prediction")
 
 
-def score_with_knn(train: DataFrame, test: DataFrame) -> DataFrame:
-    return knn.knn_classify(test, train, 3)
-
-
 # ---------------------------------------------------------------------------
 # Hold-out evaluations
 
 
-def forest_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_holdout_eval(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Confusion counts of a forest on the test rows; its model and its rules are stored under `run_dir`."""
+    run_dir = run_dir or new_run_dir(spark, "forest_eval")
     train, test = train_test(spark, data_dir)
     model = ml.fit(ml.random_forest(), train)
+    model.write().overwrite().save(f"{run_dir}/model")
+    forest_leaf_report(spark, f"{run_dir}/model", train).write.mode("overwrite").parquet(f"{run_dir}/rules")
+    log.info("rules of the forest: %s/rules", run_dir)
     scored = ml.predict(model, test).checkpoint()
     _log_error(scored, "forest")
     return _binary_confusion(scored)
@@ -262,10 +266,10 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ml.fit(ml.random_forest(), train)
     path = new_run_dir(spark, "forest_rules") + "/model"
     model.write().overwrite().save(path)
-    return forest_leaf_report(spark, model, path, train)
+    return forest_leaf_report(spark, path, train)
 
 
-def forest_leaf_report(spark: SparkSession, model, path: str, rows: DataFrame) -> DataFrame:
+def forest_leaf_report(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     nodes = ml.saved_forest_nodes(spark, path)
     leaf_rows = []
     for tree in sorted({r["tree"] for r in nodes.select("tree").distinct().collect()}):
@@ -274,12 +278,13 @@ def forest_leaf_report(spark: SparkSession, model, path: str, rows: DataFrame) -
         for number, leaf in enumerate(ml.leaf_rules(tree_nodes)):
             leaf_rows.append((tree, number, leaf["rule"], leaf["prediction"]))
     leaves = spark.createDataFrame(leaf_rows, "tree int, leaf int, rule string, prediction double")
+    # The stored form, since a fitted model brings its training summary into every task.
+    model = ml.load_forest(path)
     model.setLeafCol("_leaves")
     per_row = model.transform(ml.with_vector(rows)).select(
         F.posexplode(_vector_values("_leaves")).alias("tree", "leaf"))
     counts = per_row.groupBy(F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")).agg(
         F.count("*").alias("rows"))
-    model.setLeafCol("")
     return leaves.join(counts, ["tree", "leaf"], "left").select(
         "tree", "leaf", "rule", "prediction", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.operators import features as feat
@@ -22,7 +22,7 @@ from seriesflow.operators import metrics
 from seriesflow.operators.knn_model import KNNClassifier
 from seriesflow.session import new_run_dir, table_path
 from seriesflow.sources import series as src
-from seriesflow.sources.text_formats import libsvm_rejects, scan_libsvm
+from seriesflow.sources.text_formats import scan_libsvm
 
 log = logging.getLogger(__name__)
 
@@ -76,10 +76,11 @@ def select_columns(spark: SparkSession, data_dir: str, label_col: str = "_c0") -
     return src.select_columns(_wide_cast(spark, data_dir), label_col)
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, data_dir: str, report: Observation | None = None) -> DataFrame:
+    """Rows with all values; `report` receives the rows read and rejected once the result has been computed."""
     wide = _wide_cast(spark, data_dir).withColumnRenamed("_c0", "label")
     cols = src.wide_column_names()[1:]
-    return src.assemble_features(wide, cols)
+    return src.assemble_features(wide, cols, report=report)
 
 
 def remap_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +124,9 @@ def sparse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "sparse_points"))
 
 
-def scan_libsvm_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_libsvm(sparse_lines(spark, data_dir))
-
-
-def libsvm_reject_count(spark: SparkSession, data_dir: str) -> int:
-    return libsvm_rejects(sparse_lines(spark, data_dir)).count()
+def scan_libsvm_points(spark: SparkSession, data_dir: str, report: Observation | None = None) -> DataFrame:
+    """Valid points; `report` receives the lines read and rejected once the result has been computed."""
+    return scan_libsvm(sparse_lines(spark, data_dir), report=report)
 
 
 def index_features(spark: SparkSession, data_dir: str, max_categories: int = 4) -> DataFrame:
@@ -311,6 +309,7 @@ def knn_model_selection(spark: SparkSession, data_dir: str, k: int = 3, folds: i
     wide = _wide_cast(spark, data_dir, keep=("line_id", "folder"))
     # The cast rows feed five computations; they are computed once.
     rows = src.wide_series(wide, keep=("folder",)).checkpoint()
+    log.info("wide rows rejected: %s", wide.count() - rows.count())
     train = rows.filter(F.col("folder") == src.TRAIN).drop("folder")
     test = rows.filter(F.col("folder") == src.TEST).drop("folder")
     index = feat.LabelIndex.fit(train)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.parsing import decode_utf8, parse_labeled_line, split_tokens
@@ -60,9 +60,10 @@ def event_feed_replay(spark: SparkSession, data_dir: str, n: int = 1000, seed: i
     return feed_src.replay_feed(spark, candidates, n, seed)
 
 
-def scan_vector_literals(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_vector_literals(spark: SparkSession, data_dir: str, report: Observation | None = None) -> DataFrame:
+    """Valid vectors; `report` receives the lines read and rejected once the result has been computed."""
     landing = spark.read.parquet(table_path(data_dir, "landing_lines")).filter(F.col("folder") == "vectors")
-    return text_formats.scan_vector_literals(landing)
+    return text_formats.scan_vector_literals(landing, report=report)
 
 
 def scan_labeled_literals(spark: SparkSession, data_dir: str) -> DataFrame:

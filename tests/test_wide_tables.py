@@ -3,7 +3,9 @@
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from seriesflow.plans import series_jobs
 from seriesflow.sources import series, text_formats
+from seriesflow.streaming import feed_jobs
 
 LINES = [(1, "1,0.5,2"), (2, "0,x,2"), (3, "?,1,2"), (4, "1,0.5"), (5, "1,1,2,3"), (6, "0,NaN,2"), (7, ""), (8, None)]
 
@@ -41,3 +43,14 @@ def test_csv_files_with_short_and_long_lines(spark, tmp_path):
     wide = series.cast_columns(series.read_wide_csv(spark, str(tmp_path), 2))
     got = sorted((tuple(r) for r in wide.select(*[F.col(c) for c in wide.columns]).collect()), key=repr)
     assert got == sorted([(1.0, 0.5, 2.0), (0.0, 1.0, None), (None, None, None), (None, 1.0, 2.0)], key=repr)
+
+
+def test_rejected_rows_are_counted(spark, sf001):
+    landing = spark.read.parquet(f"{sf001}/landing_lines.parquet").filter("folder = 'vectors'")
+    for job, source in ((series_jobs.scan_libsvm_points, series_jobs.sparse_lines(spark, sf001)),
+                        (series_jobs.assemble_features, series_jobs.lines(spark, sf001)),
+                        (feed_jobs.scan_vector_literals, landing)):
+        report = Observation()
+        kept = len(job(spark, sf001, report=report).collect())
+        assert report.get["read"] - report.get["rejected"] == kept
+        assert 0 < report.get["rejected"] < report.get["read"] <= source.count()
