@@ -225,3 +225,47 @@ seqs AS (
 )
 SELECT seqs.seq, candidates.line_id, encode(candidates.body_text) AS body
 FROM seqs JOIN candidates USING (idx)"""
+
+# Each event once, at its first delivery; the number waiting is a running sum over all sendings and arrivals.
+RELAY_DELIVERIES = """WITH events AS (
+  SELECT sent_at, min(received_at) AS arrived_at, count(*) AS deliveries
+  FROM feed_events GROUP BY event_id, sender_id, sent_at, body
+),
+timed AS (
+  SELECT *, to_timestamp(epoch_us(sent_at) // 3600000000 * 3600) AS hour, epoch_us(arrived_at) - epoch_us(sent_at) AS delay
+  FROM events
+),
+ranked AS (SELECT *, cume_dist() OVER (PARTITION BY hour ORDER BY delay) AS share FROM timed),
+moves AS (
+  SELECT sent_at AS moment, 1 AS step FROM timed WHERE delay > 0
+  UNION ALL SELECT arrived_at, -1 FROM timed WHERE delay > 0
+  UNION ALL SELECT DISTINCT hour, 0 FROM timed WHERE hour IS NOT NULL
+),
+levels AS (SELECT moment, sum(step) OVER (ORDER BY moment) AS waiting FROM moves),
+peaks AS (SELECT to_timestamp(epoch_us(moment) // 3600000000 * 3600) AS hour, max(waiting)::BIGINT AS peak FROM levels GROUP BY 1)
+SELECT hour, count(*) AS events, (sum(deliveries) - count(*))::BIGINT AS repeats,
+       min(delay) FILTER (WHERE share >= 0.5) / 1e6 AS delay_p50, min(delay) FILTER (WHERE share >= 0.99) / 1e6 AS delay_p99,
+       peak AS peak_waiting, peak > 1000 AS over_capacity
+FROM ranked LEFT JOIN peaks USING (hour) GROUP BY hour, peak"""
+
+CLEANED_TRAINING_LINES = f"""WITH {_PARSED_LINES},
+copies AS (
+  SELECT line_id, label, features,
+         EXISTS (SELECT 1 FROM test_rows s WHERE s.features = t.features) AS leaked,
+         EXISTS (SELECT 1 FROM train_rows s WHERE s.features = t.features AND s.line_id < t.line_id) AS repeated
+  FROM train_rows t
+),
+sound AS (SELECT * FROM copies WHERE NOT leaked AND NOT repeated),
+pairs AS (
+  SELECT q.line_id, t.line_id AS other_id, t.label,
+         list_sum(list_transform(range(1, 97), lambda i: (q.features[i] - t.features[i]) * (q.features[i] - t.features[i]))) AS d2
+  FROM sound q JOIN sound t ON q.line_id <> t.line_id
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY d2, other_id) AS rank FROM pairs),
+votes AS (SELECT line_id, label, count(*) AS c FROM ranked WHERE rank <= 3 GROUP BY ALL),
+voted AS (SELECT line_id, arg_min(label, (-c, label)) AS neighbor_label FROM votes GROUP BY line_id)
+SELECT l.line_id, c.label, v.neighbor_label,
+       CASE WHEN l.reason IS NOT NULL THEN 'invalid' WHEN c.leaked THEN 'leaked' WHEN c.repeated THEN 'repeated'
+            WHEN v.neighbor_label <> c.label THEN 'suspect' ELSE 'kept' END AS verdict
+FROM checked_lines l LEFT JOIN copies c USING (line_id) LEFT JOIN voted v USING (line_id)
+WHERE l.folder = 'train'"""

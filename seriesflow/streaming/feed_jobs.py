@@ -222,6 +222,24 @@ def knn_feed_neighbors(spark: SparkSession, data_dir: str, k: int = 3, run_dir:
     return read_batches(spark, out).select("event_id", "received_at", "pos", "neighbor_id", "distance", "rank")
 
 
+def knn_feed_predictions(spark: SparkSession, data_dir: str, k: int = 3, run_dir: str | None = None) -> DataFrame:
+    """Label and k-NN prediction of every feed record, to check the scores of a stream record by record."""
+    run_dir = _dirs(spark, "knn_feed_predictions", run_dir)
+    out = f"{run_dir}/predictions"
+    train, _ = train_test(spark, data_dir)
+    index = knn.NeighborIndex(train)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        packed = index.search(_records(batch), k, query_key=["event_id", "received_at", "pos"])
+        return packed.select("event_id", "received_at", "pos", "label", knn.majority_vote(F.col("nb_labels")).alias("prediction"))
+
+    try:
+        run_per_batch(_feed_source(spark, data_dir), per_batch, {"main": out}, f"{run_dir}/checkpoint")
+    finally:
+        index.release()
+    return read_batches(spark, out).drop("batch_id")
+
+
 def _tree_stream(spark: SparkSession, data_dir: str, seconds: int, run_dir: str) -> DataFrame:
     """Per-window record count and correct count of a tree fitted once at start."""
     out = f"{run_dir}/partials"

@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 
+from seriesflow.plans import cleaning, delivery
 from seriesflow.plans import series_jobs as jobs
 from seriesflow.plans import series_sql as sql
 from seriesflow.streaming import feed_jobs
@@ -33,6 +34,8 @@ CASES = [
     ("scan_libsvm", jobs.scan_libsvm_points, sql.VALID_LIBSVM_POINTS),
     ("index_labels", jobs.index_labels, sql.TEST_LABEL_INDEX),
     ("stream_event_decode", feed_jobs.stream_event_decode, sql.DECODED_EVENTS),
+    ("clean_training_series", cleaning.clean_training_series, sql.CLEANED_TRAINING_LINES),
+    ("relay_delivery_report", delivery.relay_delivery_report, sql.RELAY_DELIVERIES),
     ("event_feed_replay", feed_jobs.event_feed_replay, sql.REPLAYED_FEED),
 ]
 
