@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from seriesflow.functions.parsing import decode_utf8, parse_labeled_line, split_tokens, unit_hash
-from seriesflow.sources.text_formats import parse_labeled_literal, parse_libsvm, parse_vector_literal
+from seriesflow.sources.text_formats import parse_labeled_literal, parse_libsvm, parse_vector_literal, scan_vector_literals
 
 GOOD = "1," + ",".join(f"{i / 100:.2f}" for i in range(96))
 
@@ -83,3 +83,11 @@ def test_labeled_literals(spark):
     assert rows[0]["y"] == 1.5 and rows[0]["features"] == [0.25] * 96
     assert rows[1]["y"] == -2.0 and rows[2]["features"] == [0.25] * 96
     assert rows[3:] == [None] * 4
+
+
+def test_a_literal_is_parsed_once_for_each_row(spark):
+    lines = spark.createDataFrame([("(3,[1],[2.5])",), ("[1,2,3]",), ("(3,[1,1],[2,3])",), (None,)], "value string")
+    found = scan_vector_literals(lines, 3, keep=())
+    assert sorted(r["features"] for r in found.collect()) == [[0.0, 2.5, 0.0], [1.0, 2.0, 3.0]]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("map_from_arrays") == 1
