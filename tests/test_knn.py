@@ -91,6 +91,17 @@ def test_few_queries_search_few_cells(spark):
     assert near[np.arange(400), boxes.cell_of(at)].all() and near.sum(axis=1).mean() < 2
 
 
+def test_a_query_is_sent_once_to_neighbouring_cells(spark):
+    train, queries, q, t, t_ids, _ = frames(spark)
+    index = CellIndex(train.selectExpr("line_id AS _tid", "features AS _tf", "label AS _tl"), 60, cell_rows=9, block_rows=100)
+    asked = queries.selectExpr("struct(line_id) AS _qk", "features AS _qf", "CAST(null AS bigint) AS _qg", "sequence(0, 7) AS cells")
+    lists = index._search_cells(asked, 4).collect()
+    assert len(lists) == len(q)
+    want = brute(q, t, t_ids, 4)
+    for r in lists:
+        assert r["nb_ids"] == [i for i, _ in want[r["_qk"]["line_id"]]]
+
+
 @pytest.mark.parametrize("cells", [False, True])
 def test_duplicate_query_rows_are_each_answered(spark, cells):
     train, queries, *_ = frames(spark)
