@@ -1,10 +1,11 @@
 """k-NN search against a NumPy brute force, on both plans, with ties and odd sizes."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seriesflow.operators import knn
-from seriesflow.operators.cells import CellIndex
+from seriesflow.operators.cells import CellIndex, unpacked
 
 
 def brute(q, t, t_ids, k):
@@ -102,6 +103,16 @@ def test_a_query_is_sent_once_to_neighbouring_cells(spark):
         assert r["nb_ids"] == [i for i, _ in want[r["_qk"]["line_id"]]]
 
 
+def test_a_query_is_stored_once_for_all_regions_in_reach(spark):
+    train, queries, q, *_ = frames(spark)
+    index = CellIndex(train.selectExpr("line_id AS _tid", "features AS _tf", "label AS _tl"), 60, cell_rows=9, block_rows=5)
+    asked = queries.unionByName(queries).selectExpr("struct(line_id) AS _qk", "features AS _qf", "CAST(null AS bigint) AS _qg")
+    blocks = index._bounded(asked, 4).collect()
+    stored = [r["line_id"] for b in blocks for r in unpacked(pa.scalar(bytes(b["packed_queries"])))["_qk"].to_pylist()]
+    assert sorted(stored) == list(range(len(q)))
+    assert max(len(b["regions"]) for b in blocks) > 1
+
+
 @pytest.mark.parametrize("cells", [False, True])
 def test_duplicate_query_rows_are_each_answered(spark, cells):
     train, queries, *_ = frames(spark)
