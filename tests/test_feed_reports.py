@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.operators.running import running_sum
 from seriesflow.plans.delivery import delivery_report
-from seriesflow.plans.drift import drift
+from seriesflow.plans.drift import drift, value_counts
 
 DAYS = [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
 
@@ -39,6 +39,12 @@ def test_drift_needs_training_series_and_accepts_an_empty_feed(spark):
         drift(rows.drop("day").limit(0), rows)
 
 
+def test_counted_values_take_a_row_for_each_stretch_not_for_each_value(spark):
+    train = spark.createDataFrame([([i / 20000, 1.0],) for i in range(1000)], "features array<double>").coalesce(1)
+    found = value_counts(train, train.limit(0).withColumn("day", F.current_date())).collect()
+    assert sorted((r["feature"], r["stretch"], r["n"], len(r["values"])) for r in found) == [(0, 0, 1000, 1000), (1, 16, 1000, 1)]
+
+
 def test_running_sums_include_ties_and_earlier_blocks(spark):
     rows = [(key, value, value // 4) for key in "ab" for value in [0, 1, 1, 5, 9, 9, 13]]
     found = running_sum(spark.createDataFrame(rows, "k string, v int, b int").withColumn("n", F.lit(2)), "n", ["k"], "b", "v")
