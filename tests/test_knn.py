@@ -6,6 +6,7 @@ import pytest
 
 from seriesflow.operators import knn
 from seriesflow.operators.cells import CellIndex, unpacked
+from seriesflow.operators.knn_kernel import top_k, top_k_in_reach
 
 
 def brute(q, t, t_ids, k):
@@ -134,3 +135,33 @@ def test_approximate_search(spark):
         assert len({(r["line_id"], r["neighbor_id"]) for r in found} & exact) >= 0.9 * len(exact)
         for r in found:
             assert abs(np.linalg.norm(q[r["line_id"]] - by_id[r["neighbor_id"]]) - r["distance"]) < 1e-9
+
+
+@pytest.mark.parametrize("width", [2, 40])
+def test_search_in_reach_finds_all_neighbours_there(width):
+    rng = np.random.default_rng(2)
+    t, q, ids = rng.normal(size=(700, width)).round(1), rng.normal(size=(300, width)).round(1), np.arange(700)[::-1].copy()
+    t[100:200] = q[0] = t[0]  # more equal rows than are ranked directly
+    folds = (np.arange(300) % 3, np.arange(700) % 3)
+    for groups in ((), folds):
+        positions, dists = top_k(q, t, ids, 3, *groups)
+        # Exactly as far as the third neighbour, and without a limit.
+        for reach2 in (dists[:, -1], np.full(300, np.inf)):
+            found = top_k_in_reach(q, t, ids, 3, reach2, *groups)
+            assert (found[0] == positions).all() and np.allclose(found[1], dists)
+    assert np.isinf(top_k_in_reach(q + 100, t, ids, 3, np.ones(300))[1]).all()
+
+
+def test_queries_of_a_large_search_are_computed_once(spark):
+    train, queries, *_ = frames(spark)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    asked = queries.selectExpr("line_id", "features", "line_id AS cells").mapInArrow(counted, "line_id bigint, features array<double>, cells bigint")
+    found = knn.knn_search(asked, train, 2, max_broadcast_bytes=0, cell_rows=9, block_rows=5, drop_features=False)
+    assert found.columns == ["line_id", "features", "cells", "nb_ids", "nb_dist2", "nb_labels"]
+    assert found.count() == computed.value == queries.count()
