@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from seriesflow.functions.parsing import decode_utf8, parse_labeled_line, split_tokens, unit_hash
+from seriesflow.sources.series import scan_labeled_series
 from seriesflow.sources.text_formats import parse_labeled_literal, parse_libsvm, parse_vector_literal, scan_vector_literals
 
 GOOD = "1," + ",".join(f"{i / 100:.2f}" for i in range(96))
@@ -91,3 +92,10 @@ def test_a_literal_is_parsed_once_for_each_row(spark):
     assert sorted(r["features"] for r in found.collect()) == [[0.0, 2.5, 0.0], [1.0, 2.0, 3.0]]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("map_from_arrays") == 1
+
+
+def test_a_filter_does_not_parse_lines_again(spark):
+    lines = spark.createDataFrame([(1, "train", GOOD), (2, "train", "")], "line_id long, folder string, value string")
+    found = scan_labeled_series(lines)
+    assert [r["line_id"] for r in found.collect()] == [1]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
