@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seriesflow.operators import knn
 from seriesflow.plans.retraining import EPOCH, utc_day
 from seriesflow.plans.series_jobs import train_test
-from seriesflow.session import new_run_dir
+from seriesflow.session import new_run_dir, scratch_root
 from seriesflow.sources import feed as feed_src
 from seriesflow.streaming.runner import read_if_written
 
@@ -49,10 +49,12 @@ def finished_days(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def new_series(arrived: DataFrame, known: DataFrame, k: int) -> DataFrame:
     """The distinct series of `arrived` that `known` lacks, each with its prediction from `known`."""
-    unknown = arrived.select("label", "features").join(known, ["label", "features"], "left_anti")
+    scratch_root(arrived.sparkSession)
+    # Numbered and stored, so that a short key stands for a series wherever its neighbours are gathered.
+    unknown = arrived.select("label", "features").join(known, ["label", "features"], "left_anti").withColumn(
+        "number", F.monotonically_increasing_id()).checkpoint()
     indexed = known.select(tie_order().alias("line_id"), "label", "features")
-    return knn.knn_predict(unknown.withColumn("series", F.struct("label", "features")), indexed, k, query_key="series").select(
-        "series.*", "prediction")
+    return knn.knn_predict(unknown, indexed, k, query_key="number", drop_features=False).select("label", "features", "prediction")
 
 
 def classify_daily(train: DataFrame, feed: DataFrame, run_dir: str, k: int = 3) -> DataFrame:

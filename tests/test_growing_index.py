@@ -63,3 +63,17 @@ def test_resumes_with_the_first_unfinished_day(tables, scratch, monkeypatch):
 def test_needs_a_training_series(tables, scratch):
     with pytest.raises(ValueError):
         growing_index.classify_daily(tables[0].limit(0), tables[1], scratch)
+
+
+def test_neighbours_are_gathered_by_a_short_key(tables, monkeypatch):
+    train, _ = tables
+    keys, predict = [], growing_index.knn.knn_predict
+
+    def noted(queries, known, k, *, query_key, **options):
+        keys.append(queries.schema[query_key].dataType.simpleString())
+        return predict(queries, known, k, query_key=query_key, **options)
+
+    monkeypatch.setattr(growing_index.knn, "knn_predict", noted)
+    found = growing_index.new_series(train, train.where("label = 1"), 1)
+    assert sorted((r["label"], r["features"][0], r["prediction"]) for r in found.collect()) == [(0.0, 10.0, 1.0), (0.0, 11.0, 1.0)]
+    assert keys == ["bigint"]
